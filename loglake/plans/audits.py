@@ -20,6 +20,7 @@ from loglake.functions import (
 )
 from loglake.operators.order import DEFAULT_BLOCK, with_running_max_before
 from loglake.operators.parse import TOKENS, with_tokens
+from loglake.plans import sql_fragments as _sql
 from loglake.plans.inputs import lines_of, messages_of
 from loglake.spec import LOG_FIELD_NAMES, MIN_REPORT_FIELDS, position_of
 
@@ -161,3 +162,66 @@ def run_topic_partition_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def run_late_messages(spark: SparkSession, root: str) -> DataFrame:
     return late_messages(messages_of(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LINE_QUALITY_BY_FILE_SQL = f"""
+WITH c AS (
+  SELECT file_path, file_mtime, {_sql.event_time('t[2]')} AS ts,
+    CASE WHEN value = '' THEN 'blank' WHEN len(t) < 50 THEN 'short' WHEN len(t) > 60 THEN 'long'
+         WHEN {_sql.event_time('t[2]')} IS NULL THEN 'bad_time' ELSE 'ok' END AS cls
+  FROM (SELECT *, string_split(value, '|') AS t FROM sdp_log_lines)
+)
+SELECT file_path, max(file_mtime) AS file_mtime, count(*) AS n_lines,
+       count(*) FILTER (WHERE cls = 'ok') AS n_ok, count(*) FILTER (WHERE cls = 'blank') AS n_blank,
+       count(*) FILTER (WHERE cls = 'short') AS n_short, count(*) FILTER (WHERE cls = 'long') AS n_long,
+       count(*) FILTER (WHERE cls = 'bad_time') AS n_bad_time,
+       min(ts) FILTER (WHERE cls = 'ok') AS min_time, max(ts) FILTER (WHERE cls = 'ok') AS max_time
+FROM c GROUP BY 1
+"""
+
+REPEATED_LINES_SQL = """
+SELECT value, count(*) AS n_copies, count(DISTINCT file_path) AS n_files, min(file_path) AS first_file
+FROM sdp_log_lines WHERE value <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+
+LATE_LINES_BY_DAY_SQL = f"""
+WITH v AS (
+  SELECT CAST(ts AS DATE) AS day,
+         epoch_us(file_mtime) - epoch_us(ts) AS delay_us
+  FROM (
+    SELECT file_mtime, {_sql.event_time('t[2]')} AS ts
+    FROM (SELECT *, string_split(value, '|') AS t FROM sdp_log_lines) WHERE len(t) >= 50
+  ) WHERE ts IS NOT NULL
+)
+SELECT day, count(*) AS n_lines, count(*) FILTER (WHERE delay_us > 7200000000) AS n_late,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_s
+FROM v GROUP BY 1
+"""
+
+_PARTITION_LAGS = """
+  SELECT *, epoch_us(prev_max) - epoch_us("timestamp") AS lag_us FROM (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+    FROM sdp_messages
+  )
+"""
+
+TOPIC_PARTITION_AUDIT_SQL = f"""
+SELECT topic, "partition", count(*) AS n_records, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS n_gaps,
+       count(*) FILTER (WHERE value IS NULL) AS n_null,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS n_bad_utf8,
+       count(*) FILTER (WHERE try(decode(value)) IS NOT NULL
+                        AND len(string_split(try(decode(value)), '|')) < 50) AS n_short,
+       count(*) FILTER (WHERE lag_us > 1000000) AS n_late,
+       coalesce(max(lag_us) FILTER (WHERE lag_us > 0), 0)::BIGINT AS max_lag
+FROM ({_PARTITION_LAGS}) GROUP BY 1, 2
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp", prev_max - INTERVAL 1 SECOND AS watermark,
+       lag_us::BIGINT AS lag_us, substr(string_split({_sql.PAYLOAD_TEXT}, '|')[2], 1, 10) AS time_stamp
+FROM ({_PARTITION_LAGS}) WHERE lag_us > 1000000
+"""

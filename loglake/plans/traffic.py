@@ -22,6 +22,7 @@ from loglake.operators.counts import count_by_keys, filter_predicate, is_sms_mt
 from loglake.operators.layers import layer_texts
 from loglake.operators.parse import TOKENS, parse_all_fields, select_layout, with_tokens
 from loglake.operators.ranking import top_k_per_group
+from loglake.plans import sql_fragments as _sql
 from loglake.plans.inputs import FIELD_SPECS, lines_of, messages_of, table_of
 from loglake.spec import (
     MIN_REPORT_FIELDS,
@@ -293,3 +294,122 @@ def run_approx_subscribers_by_app_day(spark: SparkSession, root: str) -> DataFra
 
 def run_time_stamp_formats(spark: SparkSession, root: str) -> DataFrame:
     return time_stamp_formats(lines_of(spark, root), messages_of(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ALL_FIELDS_SQL = """
+SELECT file_path, value, string_split(value, '|') AS tokens,
+       CAST(len(string_split(value, '|')) AS INTEGER) AS n_fields
+FROM sdp_log_lines
+"""
+
+SUMMARY_FIELDS_SQL = """
+SELECT substr(t[2], 1, 10) AS time_stamp, t[5] AS app_id, t[10] AS channel_type,
+       t[16] AS travel_direction
+FROM (SELECT string_split(value, '|') AS t FROM sdp_log_lines)
+"""
+
+SMS_MT_LINES_SQL = """
+SELECT substr(t[2], 1, 10) AS time_stamp, t[5] AS app_id, t[10] AS channel_type,
+       t[16] AS travel_direction
+FROM (SELECT string_split(value, '|') AS t FROM sdp_log_lines)
+WHERE t[10] = 'sms' AND t[16] = 'mt'
+"""
+
+COUNT_BY_DAY_APP_SQL = """
+SELECT substr(t[2], 1, 10) AS time_stamp, t[5] AS app_id, count(*) AS count
+FROM (SELECT string_split(value, '|') AS t FROM sdp_log_lines)
+WHERE t[10] = 'sms' AND t[16] = 'mt'
+GROUP BY 1, 2
+"""
+
+SMS_MT_DAILY_COUNTS_SQL = f"SELECT * FROM {_sql.SMS_MT_DAILY_COUNTS}"
+
+DAILY_TRAFFIC_BY_CHANNEL_SQL = f"""
+SELECT substr(t[2], 1, 10) AS day, t[10] AS channel_type, t[16] AS travel_direction,
+       count(*) AS n
+FROM {_sql.LAYER_TEXTS}
+WHERE len(t) >= 16
+GROUP BY 1, 2, 3
+"""
+
+DAILY_REVENUE_BY_PROVIDER_SQL = f"""
+SELECT substr(t[2], 1, 10) AS day, t[3] AS sp_id, count(*) AS n_rows,
+       {_sql.sum_money('t[35]')} AS revenue, {_sql.sum_money('t[50]')} AS billed,
+       count(*) FILTER (WHERE {_sql.money('t[35]')} IS NULL) AS n_unpriced
+FROM {_sql.LAYER_TEXTS}
+WHERE len(t) >= 50
+GROUP BY 1, 2
+"""
+
+DAILY_REVENUE_BY_OPERATOR_SQL = f"""
+SELECT substr(t[2], 1, 10) AS day, t[32] AS operator_name, count(*) AS n_rows,
+       {_sql.sum_money('t[35]')} AS revenue,
+       count(*) FILTER (WHERE {_sql.money('t[35]')} IS NULL) AS n_unpriced
+FROM {_sql.LAYER_TEXTS}
+WHERE len(t) >= 50
+GROUP BY 1, 2
+"""
+
+TRAFFIC_PIVOT_OPERATOR_CHANNEL_SQL = f"""
+SELECT t[32] AS operator_name,
+       count(*) FILTER (WHERE t[10] = 'sms') AS sms,
+       count(*) FILTER (WHERE t[10] = 'ussd') AS ussd,
+       count(*) FILTER (WHERE t[10] = 'cas') AS cas,
+       count(*) FILTER (WHERE t[10] = 'wap-push') AS wap_push,
+       count(*) FILTER (WHERE t[10] = 'subscription') AS subscription,
+       count(*) FILTER (WHERE t[10] = 'downloadable') AS downloadable,
+       count(*) FILTER (WHERE t[10] NOT IN
+         ('sms', 'ussd', 'cas', 'wap-push', 'subscription', 'downloadable')) AS other,
+       count(*) AS total
+FROM {_sql.LAYER_TEXTS}
+WHERE len(t) >= 32
+GROUP BY 1
+"""
+
+TOP_APPS_BY_SMS_MT_PER_DAY_SQL = f"""
+SELECT time_stamp, CAST(rank AS INTEGER) AS rank, app_id, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY time_stamp ORDER BY count DESC, app_id) AS rank
+  FROM {_sql.SMS_MT_DAILY_COUNTS}
+) WHERE rank <= 10
+"""
+
+TOP_APPS_PER_PROVIDER_SQL = f"""
+SELECT sp_id, CAST(rank AS INTEGER) AS rank, app_id, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY sp_id ORDER BY count DESC, app_id) AS rank
+  FROM (
+    SELECT t[3] AS sp_id, t[5] AS app_id, count(*) AS count
+    FROM {_sql.LAYER_TEXTS}
+    WHERE t[10] = 'sms' AND t[16] = 'mt'
+    GROUP BY 1, 2
+  )
+) WHERE rank <= 3
+"""
+
+APP_TRAFFIC_DAY_OVER_DAY_SQL = f"""
+WITH c AS (
+  SELECT {_sql.calendar_day('time_stamp')} AS day, app_id, sum(count)::BIGINT AS count
+  FROM {_sql.SMS_MT_DAILY_COUNTS}
+  WHERE {_sql.calendar_day('time_stamp')} IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT c.day, c.app_id, c.count, coalesce(p.count, 0)::BIGINT AS prev_count,
+       (c.count - coalesce(p.count, 0))::BIGINT AS change
+FROM c LEFT JOIN c AS p ON p.app_id = c.app_id AND p.day = c.day - INTERVAL 1 DAY
+"""
+
+HOT_APP_SKEW_REPORT_SQL = f"""
+SELECT app_id, n, n / sum(n) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY n DESC, app_id) AS INTEGER) AS rank
+FROM (
+  SELECT t[5] AS app_id, count(*) AS n FROM {_sql.LAYER_TEXTS} WHERE len(t) >= 5 GROUP BY 1
+)
+"""
+
+TIME_STAMP_FORMATS_SQL = f"""
+SELECT layer, translate(t[2], '0123456789', '9999999999') AS shape, count(*) AS n,
+       min(t[2]) AS example
+FROM {_sql.LAYER_TEXTS}
+GROUP BY 1, 2
+"""

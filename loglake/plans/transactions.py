@@ -25,6 +25,7 @@ from loglake.functions import (
 from loglake.operators.dedup import unique_transaction_texts, unique_transactions
 from loglake.operators.parse import TOKENS, line_problem, select_layout, with_tokens
 from loglake.operators.ranking import top_k
+from loglake.plans import sql_fragments as _sql
 from loglake.plans.inputs import lines_of, messages_of
 from loglake.spec import MIN_REPORT_FIELDS, REPORT, position_of
 
@@ -279,3 +280,128 @@ run_ussd_session_summary = _both(ussd_session_summary)
 run_approx_charge_quantiles_by_app = _both(approx_charge_quantiles_by_app)
 run_layer_overlap_by_day = _both(layer_overlap_by_day)
 run_batch_stream_agreement = _both(batch_stream_agreement)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UNIQUE_TRANSACTIONS_SQL = f"""
+SELECT id, substr(t[2], 1, 10) AS time_stamp, t[3] AS sp_id, t[5] AS app_id,
+       t[10] AS channel_type, t[16] AS travel_direction, t[32] AS operator_name,
+       t[35] AS sp_revenue, t[50] AS total_amount_sp, n_seen, in_files, in_topic
+FROM {_sql.UNIQUE_TRANSACTIONS}
+"""
+
+APP_CATALOG_SQL = f"""
+WITH u AS (
+  SELECT id, t, {_sql.event_time('t[2]')} AS ts FROM {_sql.UNIQUE_TRANSACTIONS}
+), v AS (
+  SELECT * FROM u WHERE ts IS NOT NULL AND t[5] <> ''
+)
+SELECT t[5] AS app_id, t[6] AS app_name, t[3] AS sp_id, t[4] AS service_provider,
+       t[7] AS state_app, ts AS last_seen, n
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY t[5] ORDER BY ts DESC, id DESC) AS rn,
+         count(*) OVER (PARTITION BY t[5]) AS n
+  FROM v
+) WHERE rn = 1
+"""
+
+TOP_SUBSCRIBERS_BY_SPEND_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, msisdn, n, spend FROM (
+  SELECT *, row_number() OVER (ORDER BY spend DESC, msisdn) AS rank FROM (
+    SELECT t[24] AS msisdn, count(*) AS n, {_sql.sum_money('t[20]')} AS spend
+    FROM {_sql.UNIQUE_TRANSACTIONS} WHERE t[24] <> '' GROUP BY 1
+  )
+) WHERE rank <= 100
+"""
+
+SUBSCRIBER_DAILY_SPEND_SQL = f"""
+SELECT t[24] AS msisdn, substr(t[2], 1, 10) AS day, count(*) AS n,
+       {_sql.sum_money('t[20]')} AS spend
+FROM {_sql.UNIQUE_TRANSACTIONS} WHERE t[24] <> '' GROUP BY 1, 2
+"""
+
+MONTHLY_PROVIDER_STATEMENT_SQL = f"""
+SELECT substr(t[2], 1, 7) AS month, t[3] AS sp_id, count(*) AS n,
+       count(*) FILTER (WHERE t[27] = 'S1000') AS n_success,
+       {_sql.sum_money('t[50]')} AS billed, {_sql.sum_money('t[35]')} AS revenue
+FROM {_sql.UNIQUE_TRANSACTIONS}
+WHERE {_sql.calendar_day('substr(t[2], 1, 10)')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RESPONSE_CODES_BY_DAY_SQL = f"""
+WITH v AS (
+  SELECT substr(t[2], 1, 10) AS day, t[27] AS response_code, t[28] AS response_desc,
+         count(*) AS c
+  FROM {_sql.UNIQUE_TRANSACTIONS} GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY day, response_code ORDER BY c DESC, response_desc) AS rn,
+         sum(c) OVER (PARTITION BY day, response_code) AS n
+  FROM v
+)
+SELECT day, response_code, response_desc, n::BIGINT AS n,
+       (n / sum(n) OVER (PARTITION BY day))::DOUBLE AS share
+FROM r WHERE rn = 1
+"""
+
+FAILURE_RATE_BY_APP_DAY_SQL = f"""
+SELECT substr(t[2], 1, 10) AS day, t[5] AS app_id, count(*) AS n,
+       count(*) FILTER (WHERE t[27] IS DISTINCT FROM 'S1000') AS n_failed,
+       (count(*) FILTER (WHERE t[27] IS DISTINCT FROM 'S1000') / count(*))::DOUBLE AS failure_rate
+FROM {_sql.UNIQUE_TRANSACTIONS} GROUP BY 1, 2
+"""
+
+REVENUE_ROLLUP_PROVIDER_APP_DAY_SQL = f"""
+SELECT CASE grouping(sp_id, app_id, day) WHEN 0 THEN 'sp_app_day' WHEN 1 THEN 'sp_app'
+         WHEN 3 THEN 'sp' ELSE 'all' END AS level,
+       sp_id, app_id, day, count(*) AS n, {_sql.sum_money('sp_revenue')} AS revenue
+FROM (
+  SELECT t[3] AS sp_id, t[5] AS app_id, substr(t[2], 1, 10) AS day, t[35] AS sp_revenue
+  FROM {_sql.UNIQUE_TRANSACTIONS}
+)
+GROUP BY ROLLUP (sp_id, app_id, day)
+"""
+
+USSD_SESSION_SUMMARY_SQL = f"""
+SELECT t[47] AS session_id, count(*) AS n, count(DISTINCT t[5]) AS n_apps,
+       min({_sql.event_time('t[2]')}) AS first_time, max({_sql.event_time('t[2]')}) AS last_time
+FROM {_sql.UNIQUE_TRANSACTIONS} WHERE t[47] <> '' GROUP BY 1
+"""
+
+LAYER_OVERLAP_BY_DAY_SQL = f"""
+WITH occ AS (
+  SELECT layer, t FROM {_sql.LAYER_TEXTS}
+  WHERE len(t) >= 50 AND regexp_full_match(t[1], '[0-9]{{15}}')
+), per_id AS (
+  SELECT t[1] AS id, min(substr(t[2], 1, 10)) AS day, count(*) AS occurrences,
+         bool_or(layer = 'files') AS in_files, bool_or(layer = 'topic') AS in_topic
+  FROM occ GROUP BY 1
+)
+SELECT day, count(*) FILTER (WHERE in_files) AS n_batch_ids,
+       count(*) FILTER (WHERE in_topic) AS n_speed_ids,
+       count(*) FILTER (WHERE in_files AND in_topic) AS n_both,
+       (sum(occurrences) - count(*))::BIGINT AS n_extra_rows
+FROM per_id GROUP BY 1
+"""
+
+BATCH_STREAM_AGREEMENT_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT t[1] AS id, substr(t[2], 1, 10) AS time_stamp, t[3] AS sp_id, t[17] AS ncs,
+         t[32] AS operator_name, t[35] AS sp_revenue, t[50] AS total_amount_sp
+  FROM (SELECT string_split(value, '|') AS t FROM sdp_log_lines)
+  WHERE len(t) >= 50 AND length(t[2]) >= 10 AND regexp_full_match(t[1], '[0-9]{{15}}')
+), s AS (
+  SELECT DISTINCT t[1] AS id, substr(t[2], 1, 10) AS time_stamp, t[3] AS sp_id, t[17] AS ncs,
+         t[32] AS operator_name, t[35] AS sp_revenue, t[50] AS total_amount_sp
+  FROM (SELECT string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages)
+  WHERE regexp_full_match(t[1], '[0-9]{{15}}')
+), both_ids AS (
+  SELECT id FROM b INTERSECT SELECT id FROM s
+), diff AS (
+  SELECT id FROM ((SELECT * FROM b EXCEPT SELECT * FROM s) UNION ALL (SELECT * FROM s EXCEPT SELECT * FROM b))
+)
+SELECT i.id, (SELECT count(*) FROM b WHERE b.id = i.id) AS n_batch_rows,
+       (SELECT count(*) FROM s WHERE s.id = i.id) AS n_stream_rows
+FROM both_ids i WHERE i.id IN (SELECT id FROM diff)
+"""
