@@ -26,8 +26,22 @@ def overwrite_table(df: DataFrame, name: str) -> None:
 
 
 def overwrite_table_partitions(df: DataFrame, name: str) -> None:
-    """Replace only the partitions that ``df`` has rows for; other partitions stay as they are."""
-    df.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    """Replace only the partitions that ``df`` has rows for; other partitions stay as they are.
+
+    A table insert takes the overwrite mode from the session, so it is switched to dynamic for
+    this write only and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    conf = df.sparkSession.conf
+    previous = conf.get(key, None)
+    conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        if previous is None:
+            conf.unset(key)
+        else:
+            conf.set(key, previous)
 
 
 def write_jdbc_overwrite(
