@@ -5,6 +5,9 @@ from loglake.functions.text import (
     day_prefix,
     field_at,
     field_count,
+    field_of,
+    has_fields,
+    has_more_fields_than,
     is_valid_utf8,
     payload_text,
     spec_column,
@@ -30,6 +33,9 @@ __all__ = [
     "event_time",
     "field_at",
     "field_count",
+    "field_of",
+    "has_fields",
+    "has_more_fields_than",
     "is_money",
     "is_transaction_id",
     "is_valid_utf8",

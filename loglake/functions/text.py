@@ -17,13 +17,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_fields(text: Column | str, pattern: str = DELIMITER_PATTERN) -> Column:
+def split_fields(text: Column | str, upto: int | None = None, pattern: str = DELIMITER_PATTERN) -> Column:
     """Split on every match of a Java regular expression, keeping empty tokens (trailing too).
 
     No quoting, escaping or trimming: a delimiter inside quotes still splits. A blank line yields
-    one empty token; NULL text yields NULL.
+    one empty token; NULL text yields NULL. With ``upto``, splitting stops after field ``upto``:
+    fields 1..upto are exact and the rest of the line stays in one last token.
     """
-    return F.split(_col(text), pattern, -1)
+    return F.split(_col(text), pattern, -1 if upto is None else upto + 1)
 
 
 def field_at(tokens: Column | str, position: int) -> Column:
@@ -36,6 +37,27 @@ def field_count(tokens: Column | str) -> Column:
     return F.size(_col(tokens))
 
 
+# Predicates read fields straight from the text with a split that stops after the last field
+# they need. Catalyst pushes filters below projections and re-evaluates the expressions they
+# use, so a predicate on a shared token array would split the whole line again for every field
+# it reads; a bounded split only scans the line up to that field.
+
+
+def field_of(text: Column | str, position: int) -> Column:
+    """The field at a 1-based position of the text, scanning no further than that field."""
+    return F.get(F.split(_col(text), DELIMITER_PATTERN, position + 1), position - 1)
+
+
+def has_fields(text: Column | str, n: int) -> Column:
+    """Whether the text has at least ``n`` fields (NULL text: NULL)."""
+    return F.size(F.split(_col(text), DELIMITER_PATTERN, n)) >= n
+
+
+def has_more_fields_than(text: Column | str, n: int) -> Column:
+    """Whether the text has more than ``n`` fields (NULL text: NULL)."""
+    return F.size(F.split(_col(text), DELIMITER_PATTERN, n + 1)) > n
+
+
 def char_slice(text: Column | str, begin: int, end: int) -> Column:
     """Characters [begin, end) counted in code points from 0; a shorter value keeps what it has."""
     return F.substring(_col(text), begin + 1, end - begin)

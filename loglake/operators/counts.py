@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions import field_at
-from loglake.operators.parse import TOKENS
+from loglake.functions import field_of
 from loglake.spec import SMS_MT_PREDICATE, SUMMARY_KEYS, position_of
 
 
@@ -26,11 +25,12 @@ def count_by_keys(df: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFram
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def is_sms_mt(tokens: str = TOKENS):
-    """Field 10 exactly 'sms' and field 16 exactly 'mt': case and spaces matter; NULL is false."""
+def is_sms_mt(text: str):
+    """Field 10 exactly 'sms' and field 16 exactly 'mt' of a log text: case and spaces matter;
+    a missing field or NULL text is false."""
     return F.coalesce(
-        (field_at(tokens, position_of("channel_type")) == F.lit("sms"))
-        & (field_at(tokens, position_of("travel_direction")) == F.lit("mt")),
+        (field_of(text, position_of("channel_type")) == F.lit("sms"))
+        & (field_of(text, position_of("travel_direction")) == F.lit("mt")),
         F.lit(False),
     )
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions import field_at, field_count, is_transaction_id, payload_text, split_fields
+from loglake.functions import field_at, field_of, has_fields, is_transaction_id, payload_text, split_fields
 from loglake.operators.parse import TEXT, TOKENS
 from loglake.spec import MIN_REPORT_FIELDS, position_of
 
@@ -23,7 +23,9 @@ from loglake.spec import MIN_REPORT_FIELDS, position_of
 def transaction_occurrences(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Every line and record that names a transaction: 50+ fields and a 15-digit field 1.
 
-    Columns: id, from_files (bool), order (struct that sorts occurrences first-to-last), text.
+    Columns: id, from_files (bool), first (struct that sorts occurrences first-to-last and
+    carries the text). A line's text is its own tie-breaker, so it travels once, inside the
+    ordering fields; a record's text rides after them.
     """
     line_rows = lines.select(
         F.col("value").alias(TEXT),
@@ -35,7 +37,8 @@ def transaction_occurrences(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.col("value").alias("line"),
             F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("bigint").alias("offset"),
-        ).alias("order"),
+            F.lit(None).cast("string").alias("payload"),
+        ).alias("first"),
     )
     message_rows = messages.select(
         payload_text("value").alias(TEXT),
@@ -47,13 +50,14 @@ def transaction_occurrences(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("line"),
             F.col("partition").alias("partition"),
             F.col("offset").alias("offset"),
-        ).alias("order"),
+            payload_text("value").alias("payload"),
+        ).alias("first"),
     )
-    occ = line_rows.unionByName(message_rows).withColumn(TOKENS, split_fields(TEXT))
-    id_field = field_at(TOKENS, position_of("id"))
+    occ = line_rows.unionByName(message_rows)
+    id_field = field_of(TEXT, position_of("id"))
     return occ.where(
-        (field_count(TOKENS) >= MIN_REPORT_FIELDS) & is_transaction_id(id_field)
-    ).select(id_field.alias("id"), "from_files", "order", TEXT)
+        has_fields(TEXT, MIN_REPORT_FIELDS) & is_transaction_id(id_field)
+    ).select(id_field.alias("id"), "from_files", "first")
 
 
 def first_occurrences(occurrences: DataFrame) -> DataFrame:
@@ -62,15 +66,16 @@ def first_occurrences(occurrences: DataFrame) -> DataFrame:
     Columns: id, text, tokens, n_seen, in_files, in_topic.
     """
     chosen = occurrences.groupBy("id").agg(
-        F.min(F.struct("order", TEXT)).alias("first"),
+        F.min("first").alias("first"),
         F.count(F.lit(1)).alias("n_seen"),
         F.max(F.col("from_files")).alias("in_files"),
         F.max(~F.col("from_files")).alias("in_topic"),
     )
+    text = F.coalesce(F.col("first.line"), F.col("first.payload"))
     return chosen.select(
         "id",
-        F.col("first." + TEXT).alias(TEXT),
-        split_fields(F.col("first." + TEXT)).alias(TOKENS),
+        text.alias(TEXT),
+        split_fields(text).alias(TOKENS),
         "n_seen",
         "in_files",
         "in_topic",

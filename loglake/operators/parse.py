@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions import (
-    field_at,
     field_count,
+    field_of,
+    has_fields,
     is_valid_utf8,
     payload_text,
     spec_column,
@@ -30,9 +31,14 @@ SHORT_LINE = "short_line"
 SHORT_TIME_STAMP = "short_time_stamp"
 
 
-def with_tokens(df: DataFrame, text: str = "value") -> DataFrame:
-    """Add the ``tokens`` array: the text split on every pipe, empty tokens kept."""
-    return df.withColumn(TOKENS, split_fields(text))
+def with_tokens(df: DataFrame, text: str = "value", upto: int | None = None) -> DataFrame:
+    """Add the ``tokens`` array: the text split on every pipe, empty tokens kept.
+
+    ``upto`` stops splitting after that field (see ``split_fields``); a query that reads fields
+    up to position 17 then never scans the rest of a long line, however often Catalyst copies
+    the expression into pushed-down filters.
+    """
+    return df.withColumn(TOKENS, split_fields(text, upto))
 
 
 def with_payload_text(messages: DataFrame) -> DataFrame:
@@ -56,27 +62,36 @@ def select_layout(df: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) ->
     return df.select(*[spec_column(TOKENS, f) for f in layout.fields], *keep)
 
 
-def line_problem(tokens: Column | str = TOKENS) -> Column:
+def line_problem(text: Column | str = "value") -> Column:
     """Why a line cannot give a batch report row, or NULL for a well-formed line.
 
     A line is short when it has fewer than 50 fields, so a report field is missing; a line
     whose event time holds less than a whole day has a short time stamp. The first applies.
     """
-    t = F.col(tokens) if isinstance(tokens, str) else tokens
     return (
-        F.when(field_count(t) < MIN_REPORT_FIELDS, F.lit(SHORT_LINE))
-        .when(F.length(field_at(t, position_of("time_stamp"))) < DAY_LENGTH,
+        F.when(~has_fields(text, MIN_REPORT_FIELDS), F.lit(SHORT_LINE))
+        .when(F.length(field_of(text, position_of("time_stamp"))) < DAY_LENGTH,
+              F.lit(SHORT_TIME_STAMP))
+    )
+
+
+def token_problem(tokens: str = TOKENS) -> Column:
+    """``line_problem`` computed from an already split line; for projections that also read
+    fields from the same tokens, so the line is split once."""
+    return (
+        F.when(field_count(tokens) < MIN_REPORT_FIELDS, F.lit(SHORT_LINE))
+        .when(F.length(F.get(F.col(tokens), position_of("time_stamp") - 1)) < DAY_LENGTH,
               F.lit(SHORT_TIME_STAMP))
     )
 
 
-def payload_problem(messages_value: str = "value", tokens: str = TOKENS) -> Column:
+def payload_problem(messages_value: str = "value", text: str = "payload") -> Column:
     """Why a topic record is unusable, or NULL: no payload, invalid UTF-8, then as for lines."""
     v = F.col(messages_value)
     return (
         F.when(v.isNull(), F.lit(NULL_PAYLOAD))
         .when(~is_valid_utf8(v), F.lit(BAD_UTF8))
-        .otherwise(line_problem(tokens))
+        .otherwise(line_problem(text))
     )
 
 
@@ -99,8 +114,8 @@ def batch_report_rows(lines: DataFrame, layout: Layout = REPORT, strict: bool =
     ``strict`` fails the job on a malformed line, as the original batch layer does; otherwise
     malformed lines are dropped (see ``classify_lines`` to keep them aside).
     """
-    df = with_tokens(lines)
-    problem = line_problem()
+    df = with_tokens(lines, upto=layout.max_position)
+    problem = line_problem("value")
     if strict:
         df = fail_on_problem(df, problem, F.col("file_path"))
     else:
@@ -114,9 +129,9 @@ def classify_lines(lines: DataFrame, layout: Layout = REPORT) -> DataFrame:
     Bad lines keep ``value`` and ``file_path`` so they can be quarantined; one pass serves both
     the view and the quarantine.
     """
-    df = with_tokens(lines)
+    df = with_tokens(lines, upto=max(layout.max_position, MIN_REPORT_FIELDS))
     return df.select(
-        line_problem().alias("reason"),
+        token_problem().alias("reason"),
         *[spec_column(TOKENS, f) for f in layout.fields],
         "value",
         "file_path",
@@ -129,4 +144,4 @@ def speed_report_rows(messages: DataFrame, layout: Layout = REPORT) -> DataFrame
     Record time, key, topic, partition and offset are dropped; a NULL payload gives a row of
     NULLs, as the speed layer always did.
     """
-    return select_layout(with_tokens(with_payload_text(messages), TEXT), layout)
+    return select_layout(with_tokens(with_payload_text(messages), TEXT, layout.max_position), layout)

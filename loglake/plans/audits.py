@@ -14,6 +14,7 @@ from loglake.functions import (
     event_time,
     field_at,
     field_count,
+    has_fields,
     is_valid_utf8,
     payload_text,
     split_fields,
@@ -86,7 +87,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def late_lines_by_day(lines: DataFrame) -> DataFrame:
     """Per event day: lines with a real event time, how many landed over two hours late, and the
     greatest landing delay in whole seconds (rounded down)."""
-    rows = with_tokens(lines).where(field_count(TOKENS) >= MIN_REPORT_FIELDS)
+    rows = with_tokens(lines).where(has_fields("value", MIN_REPORT_FIELDS))
     t = event_time(_f("time_stamp"))
     rows = rows.select(
         F.to_date(day_prefix(_f("time_stamp"))).alias("day"),
@@ -111,7 +112,6 @@ def _with_watermark_lag(messages: DataFrame, block_size: int) -> DataFrame:
 def topic_partition_audit(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     text = payload_text("value")
     valid = is_valid_utf8("value")
-    n_fields = field_count(split_fields(text))
     df = _with_watermark_lag(
         messages.select("topic", "partition", "offset", "timestamp", "value"), block_size
     )
@@ -122,7 +122,7 @@ def topic_partition_audit(messages: DataFrame, block_size: int = DEFAULT_BLOCK)
         (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("n_gaps"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
         F.count(F.when(~valid, 1)).alias("n_bad_utf8"),
-        F.count(F.when(valid & (n_fields < MIN_REPORT_FIELDS), 1)).alias("n_short"),
+        F.count(F.when(valid & ~has_fields(text, MIN_REPORT_FIELDS), 1)).alias("n_short"),
         F.count(F.when(F.col("lag_us") > WATERMARK_MICROS, 1)).alias("n_late"),
         F.coalesce(F.max(F.when(F.col("lag_us") > 0, F.col("lag_us"))), F.lit(0))
         .cast("bigint").alias("max_lag"),

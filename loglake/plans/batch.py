@@ -88,23 +88,24 @@ def build_batch_view_quarantine(
 ) -> None:
     """Overwrite the view with the well-formed lines and the quarantine with the others.
 
-    One pass classifies every line into a staging folder partitioned by outcome; the view and
-    the quarantine are then replaced from their partitions, only after that pass succeeded.
+    One pass classifies every line into a staging folder of this run (bad lines keep their text
+    and file, good ones only their report fields); the view and the quarantine are then
+    replaced from it, only after that pass succeeded. The staging copy is not partitioned, so
+    no task has to sort its rows by outcome.
     """
     staged = new_run_dir(spark, "batch-view-staging")
     rows = classify_lines(lines, layout)
     good = F.col("reason").isNull()
     rows = rows.select(
-        F.when(good, F.lit("view")).otherwise(F.lit("quarantine")).alias("outcome"),
         *layout.names,
         F.when(~good, F.col("value")).alias("value"),
         F.when(~good, F.col("file_path")).alias("file_path"),
         "reason",
     )
-    overwrite_parquet(rows, staged, partition_by=("outcome",))
+    overwrite_parquet(rows, staged)
     publish_from_staging(spark, staged, [
-        (view_path, "outcome = 'view'", layout.names),
-        (quarantine_path, "outcome = 'quarantine'", QUARANTINE_COLUMNS),
+        (view_path, "reason IS NULL", layout.names),
+        (quarantine_path, "reason IS NOT NULL", QUARANTINE_COLUMNS),
     ])
 
 

@@ -84,9 +84,12 @@ def create_report_by_day(spark: SparkSession, table: str, location: str | None =
 def replace_report_days(fresh: DataFrame, table: str) -> None:
     """Replace exactly the days that ``fresh`` has rows for; other days keep their rows.
 
-    The table is stored by day, so only the touched day folders are rewritten.
+    The table is stored by day, so only the touched day folders are rewritten. Rows are
+    rebalanced by day first, so each day is written by a few tasks (adaptive execution splits
+    a hot day over several) instead of every task writing a small file into every day.
     """
-    overwrite_table_partitions(fresh.select(*REPORT.names, _day_key()), table)
+    rows = fresh.select(*REPORT.names, _day_key()).hint("rebalance", DAY_KEY)
+    overwrite_table_partitions(rows, table)
 
 
 def read_report_by_day(spark: SparkSession, table: str) -> DataFrame:
@@ -188,7 +191,8 @@ def run_report_refresh_by_day(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "serving")
     table = table_name_for_run(run, "report_by_day")
     create_report_by_day(spark, table, f"{run}/report_by_day")
-    overwrite_table(table_of(spark, root, PUBLISHED_REPORT).select(*REPORT.names, _day_key()), table)
+    seed = table_of(spark, root, PUBLISHED_REPORT).select(*REPORT.names, _day_key())
+    overwrite_table(seed.hint("rebalance", DAY_KEY), table)
     replace_report_days(fresh_report_rows(lines_of(spark, root), messages_of(spark, root)), table)
     return read_report_by_day(spark, table)
 

@@ -14,13 +14,13 @@ from loglake.functions import (
     calendar_day,
     day_prefix,
     field_at,
-    field_count,
+    has_fields,
     is_money,
     sum_money,
 )
 from loglake.operators.counts import count_by_keys, filter_predicate, is_sms_mt
 from loglake.operators.layers import layer_texts
-from loglake.operators.parse import TOKENS, parse_all_fields, select_layout, with_tokens
+from loglake.operators.parse import TEXT, TOKENS, parse_all_fields, select_layout, with_tokens
 from loglake.operators.ranking import top_k_per_group
 from loglake.plans import sql_fragments as _sql
 from loglake.plans.inputs import FIELD_SPECS, lines_of, messages_of, table_of
@@ -53,12 +53,13 @@ def all_fields(lines: DataFrame) -> DataFrame:
 def fields_by_spec(lines: DataFrame, specs: DataFrame, order_column: str) -> DataFrame:
     """The fields a format table selects with ``order_column``, in that order and slicing."""
     layout = layout_from_table(specs, order_column)
-    return select_layout(with_tokens(lines), layout)
+    return select_layout(with_tokens(lines, upto=layout.max_position), layout)
 
 
 def sms_mt_lines(lines: DataFrame, predicate: str = SMS_MT_PREDICATE) -> DataFrame:
     """Summary columns of the landed lines that satisfy the configured predicate."""
-    return filter_predicate(select_layout(with_tokens(lines), SUMMARY_INPUT), predicate)
+    tokens = with_tokens(lines, upto=SUMMARY_INPUT.max_position)
+    return filter_predicate(select_layout(tokens, SUMMARY_INPUT), predicate)
 
 
 def count_by_day_app(lines: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def count_by_day_app(lines: DataFrame) -> DataFrame:
 
 def sms_mt_daily_counts(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """SMS MT count per (time_stamp, app_id) over every line and record of both layers."""
-    rows = layer_texts(lines, messages).where(is_sms_mt())
+    rows = layer_texts(lines, messages).where(is_sms_mt(TEXT))
     return (
         rows.groupBy(_day().alias("time_stamp"), _f("app_id").alias("app_id"))
         .agg(F.count(F.lit(1)).alias("count"))
@@ -79,7 +80,7 @@ def sms_mt_daily_counts(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def daily_traffic_by_channel(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    rows = layer_texts(lines, messages).where(field_count(TOKENS) >= position_of("travel_direction"))
+    rows = layer_texts(lines, messages).where(has_fields(TEXT, position_of("travel_direction")))
     return rows.groupBy(
         _day().alias("day"),
         _f("channel_type").alias("channel_type"),
@@ -88,7 +89,7 @@ def daily_traffic_by_channel(lines: DataFrame, messages: DataFrame) -> DataFrame
 
 
 def _report_length_rows(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    return layer_texts(lines, messages).where(field_count(TOKENS) >= MIN_REPORT_FIELDS)
+    return layer_texts(lines, messages).where(has_fields(TEXT, MIN_REPORT_FIELDS))
 
 
 def daily_revenue_by_provider(lines: DataFrame, messages: DataFrame) -> DataFrame:
@@ -127,9 +128,7 @@ def traffic_pivot_operator_channel(lines: DataFrame, messages: DataFrame) -> Dat
     Written as conditional counts in one aggregation rather than ``pivot``, which would first
     run a job to find the distinct channels.
     """
-    rows = layer_texts(lines, messages).where(
-        field_count(TOKENS) >= position_of("operator_name")
-    )
+    rows = layer_texts(lines, messages).where(has_fields(TEXT, position_of("operator_name")))
     channel = _f("channel_type")
     standard = [v for v, _ in CHANNEL_COLUMNS]
     return rows.groupBy(_f("operator_name").alias("operator_name")).agg(
@@ -146,7 +145,7 @@ def top_apps_by_sms_mt_per_day(lines: DataFrame, messages: DataFrame, k: int = 1
 
 
 def top_apps_per_provider(lines: DataFrame, messages: DataFrame, k: int = 3) -> DataFrame:
-    rows = layer_texts(lines, messages).where(is_sms_mt())
+    rows = layer_texts(lines, messages).where(is_sms_mt(TEXT))
     counts = rows.groupBy(_f("sp_id").alias("sp_id"), _f("app_id").alias("app_id")).agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -185,7 +184,7 @@ def hot_app_skew_report(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
     The global total and the ranking run over the per-app aggregate (one row per app).
     """
-    rows = layer_texts(lines, messages).where(field_count(TOKENS) >= position_of("app_id"))
+    rows = layer_texts(lines, messages).where(has_fields(TEXT, position_of("app_id")))
     per_app = rows.groupBy(_f("app_id").alias("app_id")).agg(F.count(F.lit(1)).alias("n"))
     everything = Window.partitionBy()
     ordered = Window.orderBy(F.col("n").desc(), F.col("app_id"))

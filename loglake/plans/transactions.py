@@ -15,7 +15,8 @@ from loglake.functions import (
     day_prefix,
     event_time,
     field_at,
-    field_count,
+    field_of,
+    has_fields,
     is_transaction_id,
     money,
     payload_text,
@@ -214,9 +215,11 @@ def layer_overlap_by_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """
     occ_lines = lines.select(F.col("value").alias("text"), F.lit(True).alias("from_files"))
     occ_msgs = messages.select(payload_text("value").alias("text"), F.lit(False).alias("from_files"))
-    occ = occ_lines.unionByName(occ_msgs).withColumn(TOKENS, split_fields("text"))
+    occ = occ_lines.unionByName(occ_msgs)
+    occ = occ.where(
+        has_fields("text", MIN_REPORT_FIELDS) & is_transaction_id(field_of("text", position_of("id")))
+    ).withColumn(TOKENS, split_fields("text"))
     ident = _f("id")
-    occ = occ.where((field_count(TOKENS) >= MIN_REPORT_FIELDS) & is_transaction_id(ident))
     per_id = occ.groupBy(ident.alias("id")).agg(
         F.min(_day()).alias("day"),
         F.count(F.lit(1)).alias("occurrences"),
@@ -237,9 +240,9 @@ def batch_stream_agreement(lines: DataFrame, messages: DataFrame) -> DataFrame:
     Both sides become (id, report row, side) rows; one aggregation by (id, row) tells whether a
     row occurs on both sides, a second by id compares the sets. No join is needed.
     """
-    batch = with_tokens(lines).where(line_problem().isNull())
+    batch = with_tokens(lines, upto=MIN_REPORT_FIELDS).where(line_problem("value").isNull())
     batch = select_layout(batch, REPORT, keep=(_f("id").alias("id"),)).withColumn("side", F.lit(0))
-    stream = with_tokens(messages.select(payload_text("value").alias("text")), "text")
+    stream = with_tokens(messages.select(payload_text("value").alias("text")), "text", MIN_REPORT_FIELDS)
     stream = select_layout(stream, REPORT, keep=(_f("id").alias("id"),)).withColumn("side", F.lit(1))
     rows = batch.unionByName(stream).where(is_transaction_id("id"))
     per_row = rows.groupBy("id", *REPORT.names).agg(

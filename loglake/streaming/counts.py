@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions import day_prefix, field_at, field_count, money, payload_text, split_fields
+from loglake.functions import day_prefix, field_at, has_fields, money, payload_text, split_fields
 from loglake.operators.counts import is_sms_mt
 from loglake.operators.parse import TOKENS
 from loglake.spec import MIN_REPORT_FIELDS, position_of
@@ -28,8 +28,12 @@ ARRIVAL_WATERMARK = "1 second"
 HOUR = "1 hour"
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    return records.select("timestamp", split_fields(payload_text("value")).alias(TOKENS))
+def _texts(records: DataFrame) -> DataFrame:
+    return records.select("timestamp", payload_text("value").alias("text"))
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    return texts.select("timestamp", split_fields("text").alias(TOKENS))
 
 
 def _f(name: str):
@@ -38,7 +42,7 @@ def _f(name: str):
 
 def sms_mt_records(records: DataFrame) -> DataFrame:
     """(timestamp, time_stamp, app_id) of the SMS MT records of a topic stream."""
-    return _parsed(records).where(is_sms_mt()).select(
+    return _parsed(_texts(records).where(is_sms_mt("text"))).select(
         "timestamp",
         day_prefix(_f("time_stamp")).alias("time_stamp"),
         _f("app_id").alias("app_id"),
@@ -93,7 +97,7 @@ def hourly_operator_revenue(records: DataFrame, watermark: str | None = None) ->
     summed.
     """
     src = records if watermark is None else records.withWatermark("timestamp", watermark)
-    rows = _parsed(src).where(field_count(TOKENS) >= MIN_REPORT_FIELDS).select(
+    rows = _parsed(_texts(src).where(has_fields("text", MIN_REPORT_FIELDS))).select(
         "timestamp", _f("operator_name").alias("operator_name"),
         money(_f("sp_revenue")).alias("revenue"),
     )

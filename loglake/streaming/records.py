@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglake.functions import field_at, field_count, is_transaction_id, payload_text, split_fields
+from loglake.functions import field_at, field_of, has_fields, is_transaction_id, payload_text, split_fields
 from loglake.operators.parse import TOKENS, payload_problem, select_layout, speed_report_rows
 from loglake.spec import MIN_REPORT_FIELDS, REPORT, position_of
 from loglake.streaming.sinks import write_batch_partition
@@ -45,9 +45,11 @@ def first_arrival_per_transaction(records: DataFrame) -> DataFrame:
     Seen ids stay in the query's state, partitioned by id over the shuffle partitions; with no
     watermark an id is remembered however late its copy arrives.
     """
-    parsed = records.select(split_fields(payload_text("value")).alias(TOKENS))
+    text = records.select(payload_text("value").alias("text"))
+    usable = has_fields("text", MIN_REPORT_FIELDS) & is_transaction_id(field_of("text", position_of("id")))
+    parsed = text.where(usable).select(split_fields("text").alias(TOKENS))
     ident = field_at(TOKENS, position_of("id"))
-    rows = parsed.where((field_count(TOKENS) >= MIN_REPORT_FIELDS) & is_transaction_id(ident))
+    rows = parsed
     return select_layout(rows, REPORT, keep=(ident.alias("id"),)).select(
         "id", *REPORT.names
     ).dropDuplicates(["id"])

@@ -49,7 +49,7 @@ def start_speed_view(
 
 def spool_rows(lines: DataFrame, layout: Layout = REPORT) -> DataFrame:
     """Report rows of spooled lines, lenient like the topic path, plus the source file."""
-    return select_layout(with_tokens(lines), layout, keep=("file_path",))
+    return select_layout(with_tokens(lines, upto=layout.max_position), layout, keep=("file_path",))
 
 
 def start_spool_view(
