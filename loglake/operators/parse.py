@@ -19,7 +19,7 @@ from loglake.functions import (
     spec_column,
     split_fields,
 )
-from loglake.spec import DAY_LENGTH, MIN_REPORT_FIELDS, REPORT, Layout, position_of
+from loglake.spec import DAY_LENGTH, LOG_FIELD_NAMES, MIN_REPORT_FIELDS, REPORT, Layout, position_of
 
 TOKENS = "tokens"
 TEXT = "text"
@@ -57,6 +57,24 @@ def parse_all_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_named_fields(
+    df: DataFrame, text: str = TEXT, names: tuple[str, ...] = LOG_FIELD_NAMES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Expand a text column into one column per named field, in field order.
+
+    Missing fields are NULL and fields past the last name are dropped. Every column is a nullable
+    string. Catalyst keeps only the columns a later step reads, so naming all fields costs one
+    split per row.
+    """
+    tokens = split_fields(text, len(names))
+    return df.select(*keep, *[F.get(tokens, i).alias(n.strip()) for i, n in enumerate(names)])
+
+
+def parse_records(messages: DataFrame) -> DataFrame:
+    """Topic records as their record time followed by the 60 named log fields."""
+    return parse_named_fields(with_payload_text(messages), TEXT, keep=("timestamp",))
+
+
 def select_layout(df: DataFrame, layout: Layout, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project a layout's columns from ``tokens``; fields past the end of a line are NULL."""
     return df.select(*[spec_column(TOKENS, f) for f in layout.fields], *keep)

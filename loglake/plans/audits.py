@@ -14,6 +14,7 @@ from loglake.functions import (
     event_time,
     field_at,
     field_count,
+    field_of,
     has_fields,
     is_valid_utf8,
     payload_text,
@@ -30,6 +31,7 @@ LATE_LINE_SECONDS = 2 * 3600
 # A record is late when its time is more than this far below the greatest earlier record time
 # of its partition: the one-second watermark of the speed layer.
 WATERMARK_MICROS = 1_000_000
+DAY_MICROS = 86_400 * MICROS
 
 MICROS = 1_000_000
 
@@ -100,6 +102,39 @@ def late_lines_by_day(lines: DataFrame) -> DataFrame:
     )
 
 
+# The shipping node of a landed file, named by a path segment such as /node07/.
+NODE_PATTERN = r"/(node[0-9]+)/"
+
+
+def landing_lag_by_node(lines: DataFrame) -> DataFrame:
+    """Per shipping node and landing day: files, lines, and how long files took to land.
+
+    A file's lag is its modification time minus the newest real event time among its lines; a
+    file is late when that exceeds two hours. Files whose path names no node are grouped under
+    NULL. Two aggregations: per file (partial aggregation absorbs a huge file), then per node.
+    """
+    t = event_time(field_of("value", position_of("time_stamp")))
+    per_file = lines.groupBy("file_path").agg(
+        F.max("file_mtime").alias("file_mtime"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max(t).alias("newest_event"),
+    )
+    node = F.regexp_extract("file_path", NODE_PATTERN, 1)
+    lag_s = F.floor((F.unix_micros("file_mtime") - F.unix_micros("newest_event")) / F.lit(MICROS))
+    return per_file.select(
+        F.when(node != F.lit(""), node).alias("node"),
+        F.date_from_unix_date(F.floor(F.unix_micros("file_mtime") / F.lit(DAY_MICROS)).cast("int"))
+        .alias("landing_day"),
+        "n_lines",
+        lag_s.cast("bigint").alias("lag_s"),
+    ).groupBy("node", "landing_day").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.count(F.when(F.col("lag_s") > LATE_LINE_SECONDS, 1)).alias("n_late_files"),
+        F.max("lag_s").alias("max_lag_s"),
+    )
+
+
 def _with_watermark_lag(messages: DataFrame, block_size: int) -> DataFrame:
     """Records with ``prev_max``: the greatest record time among lower offsets of the partition,
     and ``lag_us``: how far the record's time falls below it (NULL for a partition's first)."""
@@ -156,6 +191,10 @@ def run_late_lines_by_day(spark: SparkSession, root: str) -> DataFrame:
     return late_lines_by_day(lines_of(spark, root))
 
 
+def run_landing_lag_by_node(spark: SparkSession, root: str) -> DataFrame:
+    return landing_lag_by_node(lines_of(spark, root))
+
+
 def run_topic_partition_audit(spark: SparkSession, root: str) -> DataFrame:
     return topic_partition_audit(messages_of(spark, root))
 
@@ -225,3 +264,19 @@ SELECT topic, "partition", "offset", "timestamp", prev_max - INTERVAL 1 SECOND A
        lag_us::BIGINT AS lag_us, substr(string_split({_sql.PAYLOAD_TEXT}, '|')[2], 1, 10) AS time_stamp
 FROM ({_PARTITION_LAGS}) WHERE lag_us > 1000000
 """
+
+LANDING_LAG_BY_NODE_SQL = f"""
+WITH per_file AS (
+  SELECT file_path, max(file_mtime) AS file_mtime, count(*) AS n_lines,
+         max({_sql.event_time("string_split(value, '|')[2]")}) AS newest_event
+  FROM sdp_log_lines GROUP BY 1
+), f AS (
+  SELECT nullif(regexp_extract(file_path, '/(node[0-9]+)/', 1), '') AS node,
+         CAST(file_mtime AS DATE) AS landing_day, n_lines,
+         CAST(floor((epoch_us(file_mtime) - epoch_us(newest_event)) / 1000000) AS BIGINT) AS lag_s
+  FROM per_file
+)
+SELECT node, landing_day, count(*) AS n_files, sum(n_lines)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE lag_s > 7200) AS n_late_files, max(lag_s) AS max_lag_s
+FROM f GROUP BY 1, 2
+"""

@@ -42,6 +42,7 @@ CASES = [
     (audits.run_late_lines_by_day, audits.LATE_LINES_BY_DAY_SQL),
     (audits.run_topic_partition_audit, audits.TOPIC_PARTITION_AUDIT_SQL),
     (audits.run_late_messages, audits.LATE_MESSAGES_SQL),
+    (audits.run_landing_lag_by_node, audits.LANDING_LAG_BY_NODE_SQL),
 ]
 
 
