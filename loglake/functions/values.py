@@ -61,6 +61,7 @@ def calendar_day(text: Column | str) -> Column:
 
 
 def is_transaction_id(text: Column | str) -> Column:
+    """Whether a field is a transaction id: exactly fifteen ASCII digits (NULL is false)."""
     return F.coalesce(_col(text).rlike(TRANSACTION_ID_PATTERN), F.lit(False))
 
 

@@ -145,6 +145,8 @@ def _with_watermark_lag(messages: DataFrame, block_size: int) -> DataFrame:
 
 
 def topic_partition_audit(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per topic partition: records, offset range and gaps, unusable payloads (NULL, invalid
+    UTF-8, short), and how far record times run behind a one-second watermark of the partition."""
     text = payload_text("value")
     valid = is_valid_utf8("value")
     df = _with_watermark_lag(

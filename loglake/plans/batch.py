@@ -42,10 +42,12 @@ def _is_malformed_failure(exc: BaseException) -> bool:
 
 
 def empty_view(spark: SparkSession, layout: Layout = REPORT) -> DataFrame:
+    """A view with the layout's columns and no rows."""
     return spark.createDataFrame([], layout.schema())
 
 
 def read_view_or_empty(spark: SparkSession, path: str, layout: Layout = REPORT) -> DataFrame:
+    """The view at ``path``, or an empty one when no run has written it yet."""
     return read_view(spark, path, layout) if path_exists(spark, path) else empty_view(spark, layout)
 
 

@@ -24,4 +24,5 @@ def messages_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Any other table of the lake by name."""
     return spark.read.parquet(table_path(root, name))

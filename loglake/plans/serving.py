@@ -76,6 +76,7 @@ def _day_key():
 
 
 def create_report_by_day(spark: SparkSession, table: str, location: str | None = None) -> None:
+    """Create the report table stored by day (partitioned by the tagged day), if absent."""
     create_table_if_absent(
         spark, table, f"{REPORT.ddl()}, {DAY_KEY} STRING", location, partitioned_by=(DAY_KEY,)
     )
@@ -93,6 +94,7 @@ def replace_report_days(fresh: DataFrame, table: str) -> None:
 
 
 def read_report_by_day(spark: SparkSession, table: str) -> DataFrame:
+    """The six report columns of the day-partitioned report table."""
     return spark.table(table).select(*REPORT.names)
 
 
@@ -111,6 +113,8 @@ def merge_summary_counts(fresh: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def publish_daily_summary(spark: SparkSession, counts: DataFrame, table: str, location: str | None = None) -> None:
+    """Replace the daily summary table with counts per (time_stamp, app_id), adding up any
+    partial counts of the same key first."""
     create_table_if_absent(spark, table, SUMMARY_DDL, location)
     overwrite_table(sum_counts(counts), table)
 
@@ -164,6 +168,7 @@ def build_views(spark: SparkSession, root: str, run: str) -> tuple[str, str]:
 
 
 def table_name_for_run(run: str, stem: str) -> str:
+    """A catalog table name unique to one run folder."""
     return f"{stem}_{run.rsplit('-', 1)[-1]}"
 
 

@@ -43,10 +43,12 @@ def money(x: str) -> str:
 
 
 def sum_money(x: str) -> str:
+    """Sum of the money amounts of a group, 0.00 when none is money."""
     return f"coalesce(sum({money(x)}), CAST(0 AS DECIMAL(38,2)))"
 
 
 def calendar_day(x: str) -> str:
+    """A real calendar day written exactly yyyy-MM-dd, as DATE, else NULL."""
     return (
         f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END)"

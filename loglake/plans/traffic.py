@@ -80,6 +80,8 @@ def sms_mt_daily_counts(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def daily_traffic_by_channel(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rows per day, channel type and direction (as written: 'SMS' and 'sms' differ) over every
+    line and record with at least 16 fields; the general form of the SMS MT count."""
     rows = layer_texts(lines, messages).where(has_fields(TEXT, position_of("travel_direction")))
     return rows.groupBy(
         _day().alias("day"),
@@ -93,6 +95,8 @@ def _report_length_rows(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def daily_revenue_by_provider(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per day and service provider over report-length rows of both layers: rows, provider
+    revenue and billed amount (money fields only), and rows whose revenue is not money."""
     rows = _report_length_rows(lines, messages)
     return rows.groupBy(_day().alias("day"), _f("sp_id").alias("sp_id")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -103,6 +107,8 @@ def daily_revenue_by_provider(lines: DataFrame, messages: DataFrame) -> DataFram
 
 
 def daily_revenue_by_operator(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per day and mobile operator over report-length rows of both layers: rows, provider revenue
+    (money fields only) and rows whose revenue is not money."""
     rows = _report_length_rows(lines, messages)
     return rows.groupBy(_day().alias("day"), _f("operator_name").alias("operator_name")).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -139,12 +145,15 @@ def traffic_pivot_operator_channel(lines: DataFrame, messages: DataFrame) -> Dat
 
 
 def top_apps_by_sms_mt_per_day(lines: DataFrame, messages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest applications of each day by SMS MT count, ties broken by app id."""
     counts = sms_mt_daily_counts(lines, messages)
     ranked = top_k_per_group(counts, ["time_stamp"], [F.col("count").desc(), F.col("app_id")], k)
     return ranked.select("time_stamp", F.col("rank").cast("int"), "app_id", "count")
 
 
 def top_apps_per_provider(lines: DataFrame, messages: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` applications of each service provider with the most SMS MT rows over the whole
+    period, ties broken by app id."""
     rows = layer_texts(lines, messages).where(is_sms_mt(TEXT))
     counts = rows.groupBy(_f("sp_id").alias("sp_id"), _f("app_id").alias("app_id")).agg(
         F.count(F.lit(1)).alias("count")

@@ -74,12 +74,15 @@ def app_catalog(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def top_subscribers_by_spend(lines: DataFrame, messages: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` subscriber numbers with the highest total charge over all transactions, for fraud
+    and loyalty review; ties broken by the number in byte order."""
     per_msisdn = subscriber_totals(lines, messages)
     ranked = top_k(per_msisdn, [F.col("spend").desc(), F.col("msisdn")], k)
     return ranked.select(F.col("rank").cast("int"), "msisdn", "n", "spend")
 
 
 def subscriber_totals(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Transactions and total charge per subscriber number (numbers left empty are skipped)."""
     u = unique_transaction_texts(lines, messages)
     msisdn = _f("msisdn")
     return (
@@ -90,6 +93,7 @@ def subscriber_totals(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def subscriber_daily_spend(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Transactions and total charge per subscriber number and day: a high-cardinality grouping."""
     u = unique_transaction_texts(lines, messages)
     msisdn = _f("msisdn")
     return (
@@ -100,6 +104,8 @@ def subscriber_daily_spend(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def monthly_provider_statement(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per month and service provider: transactions, successful ones (S1000), billed amount and
+    provider revenue. Transactions whose time does not start with a real date are left out."""
     u = unique_transaction_texts(lines, messages)
     stamp = _f("time_stamp")
     month = F.when(calendar_day(F.substring(stamp, 1, 10)).isNotNull(), F.substring(stamp, 1, 7))
@@ -140,6 +146,7 @@ def response_codes_by_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def failure_rate_by_app_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Share of transactions per day and application whose response code is not S1000."""
     u = unique_transaction_texts(lines, messages)
     failed = F.coalesce(_f("response_code") != F.lit("S1000"), F.lit(True))
     return (
@@ -154,6 +161,8 @@ ROLLUP_LEVELS = {0: "sp_app_day", 1: "sp_app", 3: "sp", 7: "all"}
 
 
 def revenue_rollup_provider_app_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Revenue and transactions at four levels for drill-down: provider-app-day, provider-app,
+    provider and grand total, each row naming its level."""
     u = unique_transaction_texts(lines, messages)
     rows = u.select(
         _f("sp_id").alias("sp_id"), _f("app_id").alias("app_id"), _day().alias("day"),
@@ -171,6 +180,7 @@ def revenue_rollup_provider_app_day(lines: DataFrame, messages: DataFrame) -> Da
 
 
 def ussd_session_summary(lines: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per USSD session id: transactions, distinct applications, first and last real event time."""
     u = unique_transaction_texts(lines, messages)
     session = _f("session_id_ussd")
     t = event_time(_f("time_stamp"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet entry of a table under the root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -20,4 +21,5 @@ def table_stream_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table as a batch DataFrame."""
     return spark.read.parquet(table_path(root, name))

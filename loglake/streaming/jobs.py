@@ -28,6 +28,7 @@ TO_END = {"availableNow": True}
 
 
 def archived_records(spark: SparkSession, root: str) -> DataFrame:
+    """The archived topic records of the lake as a stream, oldest file first."""
     return stream_message_archive(spark, table_stream_path(root, "sdp_messages"))
 
 

@@ -30,6 +30,7 @@ def quarantined_payloads(records: DataFrame) -> DataFrame:
 def start_payload_quarantine(
     records: DataFrame, quarantine_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Append the quarantined records of a topic stream to a Parquet folder, exactly once."""
     writer = (
         quarantined_payloads(records).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -58,6 +59,7 @@ def first_arrival_per_transaction(records: DataFrame) -> DataFrame:
 def start_dedup_view(
     records: DataFrame, view_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Append the first report row of every transaction id to a Parquet view, exactly once."""
     writer = (
         first_arrival_per_transaction(records).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)

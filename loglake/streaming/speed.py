@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loglake.operators.parse import TOKENS, select_layout, speed_report_rows, with_tokens
+from loglake.operators.parse import select_layout, speed_report_rows, with_tokens
 from loglake.spec import REPORT, Layout
 
 
@@ -63,5 +63,3 @@ def start_spool_view(
     """Append the report rows of lines of files dropped into a spool folder to the speed view."""
     return _start(spool_rows(lines, layout), view_path, checkpoint, trigger, name)
 
-
-__all__ = ["TOKENS", "spool_rows", "start_speed_view", "start_spool_view"]

@@ -34,6 +34,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that holds it."""
     jpath, fs = _fs(spark, path)
     return bool(fs.exists(jpath))
 
