@@ -163,7 +163,7 @@ def run_batch_view_strict(spark: SparkSession, root: str) -> DataFrame:
     """The strict batch view after a run over all landed lines; no rows if the run failed."""
     view = new_run_dir(spark, "batch-view")
     try:
-        build_batch_view_strict(spark, lines_of(spark, root), view)
+        build_batch_view_strict(spark, lines_of(spark, root), view, show_preview=True)
     except MalformedLogError as exc:
         log.warning("strict batch run failed, view left as it was: %s", exc)
     return read_view_or_empty(spark, view)
