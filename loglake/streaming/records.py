@@ -103,17 +103,22 @@ def start_watermark_late_audit(
 ) -> StreamingQuery:
     """Record, trigger by trigger, which records a watermark of ``delay_us`` drops as late.
 
-    Spark's rule: the watermark used in a micro-batch is the greatest record time of all earlier
-    micro-batches minus the delay, and a record at or below it is late. The running maximum is
-    one value, kept per micro-batch beside the output so a replayed batch sees the same one.
-    Output rows: topic, partition, offset, timestamp, watermark, lag_us, batch_id.
+    Spark keeps two watermarks per micro-batch: the one that evicts state is the greatest record
+    time of all earlier micro-batches minus the delay; the one that drops late input lags one
+    micro-batch further (the eviction watermark of the previous micro-batch), so chained
+    stateful operators see consistent input. A record at or below that late-input watermark is
+    dropped. The audit applies the same rule, assuming every trigger carries records, as on a
+    busy topic (Spark may run extra empty micro-batches on an idle one). The greatest record
+    time of each micro-batch is kept beside the output, so a replayed micro-batch sees the same
+    watermark. Output rows: topic, partition, offset, timestamp, watermark, lag_us, batch_id,
+    where lag_us is how far the record lies below the watermark plus the delay.
     """
     state_path = f"{out_path}/_max_time"
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         earlier = None
         if path_exists(spark, state_path):
-            log = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
+            log = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id - 1)
             earlier = log.agg(F.max("max_us")).first()[0]
         this_max = batch.agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
         if earlier is not None:

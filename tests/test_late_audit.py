@@ -1,0 +1,61 @@
+"""The late-record audit lists exactly the records Spark's own one-second watermark drops.
+
+The made-up topic archive arrives one file per trigger, with record times that jump back.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from loglake.sources.topic import MESSAGE_SCHEMA, stream_message_archive
+from loglake.streaming.records import start_watermark_late_audit
+
+T0 = dt.datetime(2024, 1, 2, 0, 0, 0)
+# Seconds of record time per arrival file, in arrival order.
+ARRIVALS = [[10, 11, 12], [30, 9, 29.5, 28.9], [31, 20, 30.2], [5, 40], [39.5, 38, 41], [41, 2, 3]]
+
+
+def _write_archive(spark, folder):
+    """One Parquet file per arrival, modification times in arrival order."""
+    offset, seen = 0, set()
+    for i, seconds in enumerate(ARRIVALS):
+        rows = []
+        for s in seconds:
+            rows.append((None, b"x", "t", 0, offset, T0 + dt.timedelta(seconds=s), 0))
+            offset += 1
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        for name in os.listdir(folder):
+            if name.endswith(".parquet") and name not in seen:
+                os.utime(os.path.join(folder, name), (1_700_000_000 + i, 1_700_000_000 + i))
+                seen.add(name)
+
+
+def test_audit_matches_spark_watermark_drops(spark, scratch):
+    archive = f"{scratch}/topic"
+    _write_archive(spark, archive)
+
+    audit_out = f"{scratch}/audit"
+    start_watermark_late_audit(
+        spark, stream_message_archive(spark, archive, max_files_per_trigger=1), audit_out,
+        f"{scratch}/ckpt1", trigger={"availableNow": True},
+    ).awaitTermination()
+    listed = spark.read.parquet(f"{audit_out}/late").count()
+
+    counted = (
+        stream_message_archive(spark, archive, max_files_per_trigger=1)
+        .withWatermark("timestamp", "1 second")
+        .groupBy("timestamp").agg(F.count(F.lit(1)).alias("n"))
+        .writeStream.format("noop").outputMode("append")
+        .option("checkpointLocation", f"{scratch}/ckpt2")
+        .trigger(availableNow=True).start()
+    )
+    counted.awaitTermination()
+    dropped = sum(
+        op.get("numRowsDroppedByWatermark", 0)
+        for p in counted.recentProgress for op in p.get("stateOperators", [])
+    )
+    assert listed == dropped
+    assert listed == 3
