@@ -114,13 +114,20 @@ def start_watermark_late_audit(
     where lag_us is how far the record lies below the watermark plus the delay.
     """
     state_path = f"{out_path}/_max_time"
+    maxima: dict[int, int | None] = {}
+
+    def greatest_before(batch_id: int) -> int | None:
+        """Greatest record time of micro-batches before ``batch_id``: from memory, or from the
+        stored maxima after a restart."""
+        if any(b not in maxima for b in range(batch_id)) and path_exists(spark, state_path):
+            for r in spark.read.parquet(state_path).where(F.col("batch_id") < batch_id).collect():
+                maxima[int(r["batch_id"])] = r["max_us"]
+        known = [v for b, v in maxima.items() if b < batch_id and v is not None]
+        return max(known) if known else None
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if path_exists(spark, state_path):
-            log = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id - 1)
-            earlier = log.agg(F.max("max_us")).first()[0]
-        this_max = batch.agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
+        earlier = greatest_before(batch_id - 1)
+        batch = batch.select("topic", "partition", "offset", "timestamp")
         if earlier is not None:
             prev_us = F.lit(int(earlier)).cast("bigint")
             late = batch.select(
@@ -129,7 +136,10 @@ def start_watermark_late_audit(
                 (prev_us - F.unix_micros("timestamp")).alias("lag_us"),
             ).where(F.col("lag_us") >= F.lit(delay_us))
             write_batch_partition(late, batch_id, f"{out_path}/late")
+        this_max = batch.agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
         write_batch_partition(this_max, batch_id, state_path)
+        stored = spark.read.parquet(f"{state_path}/batch_id={batch_id}").first()
+        maxima[batch_id] = stored["max_us"] if stored else None
 
     writer = records.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
     if trigger:
