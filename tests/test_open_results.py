@@ -12,7 +12,6 @@ from loglake.streaming import jobs
 from tests.conftest import duck_for, tables_dir
 
 
-
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_charge_quantiles_are_observed_values_within_one_percent_of_rank(spark, dataset):
     folder = tables_dir(dataset)
