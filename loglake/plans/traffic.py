@@ -90,31 +90,39 @@ def daily_traffic_by_channel(lines: DataFrame, messages: DataFrame) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _report_length_rows(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    return layer_texts(lines, messages).where(has_fields(TEXT, MIN_REPORT_FIELDS))
+# Reports that keep nearly every row behind a field-count check fold the check into their
+# aggregates instead of filtering: a filter would be pushed below the projection and split each
+# line a second time, while a condition inside the aggregates reuses the one split. Groups left
+# without a qualifying row are dropped after the aggregation.
+
+
+def _has_at_least(n: int):
+    return F.size(TOKENS) >= n
 
 
 def daily_revenue_by_provider(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day and service provider over report-length rows of both layers: rows, provider
     revenue and billed amount (money fields only), and rows whose revenue is not money."""
-    rows = _report_length_rows(lines, messages)
+    ok = _has_at_least(MIN_REPORT_FIELDS)
+    rows = layer_texts(lines, messages)
     return rows.groupBy(_day().alias("day"), _f("sp_id").alias("sp_id")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        sum_money(_f("sp_revenue")).alias("revenue"),
-        sum_money(_f("total_amount_sp")).alias("billed"),
-        F.count(F.when(~is_money(_f("sp_revenue")), 1)).alias("n_unpriced"),
-    )
+        F.count(F.when(ok, 1)).alias("n_rows"),
+        sum_money(F.when(ok, _f("sp_revenue"))).alias("revenue"),
+        sum_money(F.when(ok, _f("total_amount_sp"))).alias("billed"),
+        F.count(F.when(ok & ~is_money(_f("sp_revenue")), 1)).alias("n_unpriced"),
+    ).where(F.col("n_rows") > 0)
 
 
 def daily_revenue_by_operator(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day and mobile operator over report-length rows of both layers: rows, provider revenue
     (money fields only) and rows whose revenue is not money."""
-    rows = _report_length_rows(lines, messages)
+    ok = _has_at_least(MIN_REPORT_FIELDS)
+    rows = layer_texts(lines, messages)
     return rows.groupBy(_day().alias("day"), _f("operator_name").alias("operator_name")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        sum_money(_f("sp_revenue")).alias("revenue"),
-        F.count(F.when(~is_money(_f("sp_revenue")), 1)).alias("n_unpriced"),
-    )
+        F.count(F.when(ok, 1)).alias("n_rows"),
+        sum_money(F.when(ok, _f("sp_revenue"))).alias("revenue"),
+        F.count(F.when(ok & ~is_money(_f("sp_revenue")), 1)).alias("n_unpriced"),
+    ).where(F.col("n_rows") > 0)
 
 
 # Standard channel types and their column names in the operator cross table.
@@ -134,14 +142,15 @@ def traffic_pivot_operator_channel(lines: DataFrame, messages: DataFrame) -> Dat
     Written as conditional counts in one aggregation rather than ``pivot``, which would first
     run a job to find the distinct channels.
     """
-    rows = layer_texts(lines, messages).where(has_fields(TEXT, position_of("operator_name")))
+    ok = _has_at_least(position_of("operator_name"))
+    rows = layer_texts(lines, messages)
     channel = _f("channel_type")
     standard = [v for v, _ in CHANNEL_COLUMNS]
     return rows.groupBy(_f("operator_name").alias("operator_name")).agg(
-        *[F.count(F.when(channel == F.lit(v), 1)).alias(c) for v, c in CHANNEL_COLUMNS],
-        F.count(F.when(~F.coalesce(channel.isin(*standard), F.lit(False)), 1)).alias("other"),
-        F.count(F.lit(1)).alias("total"),
-    )
+        *[F.count(F.when(ok & (channel == F.lit(v)), 1)).alias(c) for v, c in CHANNEL_COLUMNS],
+        F.count(F.when(ok & ~F.coalesce(channel.isin(*standard), F.lit(False)), 1)).alias("other"),
+        F.count(F.when(ok, 1)).alias("total"),
+    ).where(F.col("total") > 0)
 
 
 def top_apps_by_sms_mt_per_day(lines: DataFrame, messages: DataFrame, k: int = 10) -> DataFrame:
@@ -216,14 +225,15 @@ def approx_subscribers_by_app_day(lines: DataFrame, messages: DataFrame) -> Data
     The sketch state per group is bounded (a few KB when dense, less for small groups) and
     merges across tasks, so a hot application costs no more than any other group.
     """
-    rows = _report_length_rows(lines, messages)
+    ok = _has_at_least(MIN_REPORT_FIELDS)
+    rows = layer_texts(lines, messages)
     msisdn = _f("msisdn")
-    subscriber = F.when(msisdn != F.lit(""), msisdn)
+    subscriber = F.when(ok & (msisdn != F.lit("")), msisdn)
     grouped = rows.groupBy(_day().alias("day"), _f("app_id").alias("app_id")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(ok, 1)).alias("n_rows"),
         F.hll_sketch_agg(subscriber, SUBSCRIBER_SKETCH_LG_K).alias("_sketch"),
         F.count(subscriber).alias("_n_subscriber_rows"),
-    )
+    ).where(F.col("n_rows") > 0)
     estimate = F.when(F.col("_n_subscriber_rows") == 0, F.lit(0)).otherwise(
         F.hll_sketch_estimate("_sketch")
     )
