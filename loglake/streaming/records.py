@@ -114,17 +114,31 @@ def start_watermark_late_audit(
     where lag_us is how far the record lies below the watermark plus the delay.
     """
     state_path = f"{out_path}/_max_time"
-    maxima: dict[int, int | None] = {}
+    # Greatest record time per recent micro-batch, plus one value for all older ones, so the
+    # driver holds a few numbers however long the stream runs.
+    recent: dict[int, int | None] = {}
+    older: dict[str, int | None] = {"upto": -1, "max": None}
 
     def greatest_before(batch_id: int) -> int | None:
         """Greatest record time of micro-batches before ``batch_id``: from memory, or from the
-        stored maxima after a restart."""
-        if any(b not in maxima for b in range(batch_id)) and path_exists(spark, state_path):
-            for r in spark.read.parquet(state_path).where(F.col("batch_id") < batch_id).collect():
-                maxima[int(r["batch_id"])] = r["max_us"]
-        known = [v for b, v in maxima.items() if b < batch_id and v is not None]
+        stored maxima after a restart (or a replay of an older micro-batch)."""
+        missing = any(b not in recent for b in range(older["upto"] + 1, batch_id))
+        if (missing or batch_id <= older["upto"]) and path_exists(spark, state_path):
+            stored = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
+            return stored.agg(F.max("max_us")).first()[0]
+        known = [v for b, v in recent.items() if b < batch_id and v is not None]
+        if older["max"] is not None:
+            known.append(older["max"])
         return max(known) if known else None
 
+    def remember(batch_id: int, value: int | None) -> None:
+        recent[batch_id] = value
+        for b in [b for b in recent if b < batch_id - 2]:
+            v = recent.pop(b)
+            if v is not None:
+                older["max"] = v if older["max"] is None else max(older["max"], v)
+            older["upto"] = max(older["upto"], b)
+
     def audit(batch: DataFrame, batch_id: int) -> None:
         earlier = greatest_before(batch_id - 1)
         batch = batch.select("topic", "partition", "offset", "timestamp")
@@ -139,7 +153,7 @@ def start_watermark_late_audit(
         this_max = batch.agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
         write_batch_partition(this_max, batch_id, state_path)
         stored = spark.read.parquet(f"{state_path}/batch_id={batch_id}").first()
-        maxima[batch_id] = stored["max_us"] if stored else None
+        remember(batch_id, stored["max_us"] if stored else None)
 
     writer = records.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
     if trigger:
