@@ -258,3 +258,22 @@ def test_bad_utf8_and_short_payloads_are_quarantined_with_reasons(spark):
     got = [r.reason for r in quarantined_payloads(df).orderBy("offset").collect()]
     assert got == ["null_payload", "bad_utf8", "short_line", "short_time_stamp"]
     assert quarantined_payloads(df).where(F.col("reason") == "bad_utf8").first().payload == "�|x"
+
+
+def test_complete_mode_changelog_keeps_two_tables(spark, scratch):
+    import os
+
+    from loglake.streaming.counts import complete_counts
+    from loglake.streaming.sinks import read_last_batch, start_changelog
+
+    archive, out = f"{scratch}/topic", f"{scratch}/counts"
+    t0 = dt.datetime(2024, 1, 2)
+    for i in range(4):
+        payloads = [_sms_payload("2024-01-02", "A", "sms")] * (i + 1)
+        messages_df(spark, payloads, [t0] * (i + 1)).coalesce(1).write.mode("append").parquet(archive)
+    records = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(archive)
+    start_changelog(complete_counts(records), out, f"{scratch}/ckpt", "complete",
+                    {"availableNow": True}).awaitTermination()
+    kept = sorted(d for d in os.listdir(out) if d.startswith("batch_id="))
+    assert len(kept) == 2, kept
+    assert [tuple(r) for r in read_last_batch(spark, out).collect()] == [("2024-01-02", "A", 10)]
