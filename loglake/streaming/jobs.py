@@ -22,6 +22,7 @@ from loglake.streaming import counts, records
 from loglake.streaming.serving_loop import start_report_refresh_loop
 from loglake.streaming.sinks import read_last_batch, read_latest_values, start_changelog
 from loglake.streaming.speed import start_speed_view
+from loglake.streaming.state import start_with_state_partitions
 from loglake.workspace import new_run_dir
 
 TO_END = {"availableNow": True}
@@ -42,59 +43,58 @@ def run_speed_view_from_topic(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_count_by_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Closed groups appended by the arrival counts once the whole archive arrived."""
     run = new_run_dir(spark, "arrival-counts")
-    q = (
+    writer = (
         counts.arrival_counts(archived_records(spark, root)).writeStream
         .format("parquet").outputMode("append")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
-        .start(f"{run}/counts")
     )
-    q.awaitTermination()
+    start_with_state_partitions(spark, lambda: writer.start(f"{run}/counts")).awaitTermination()
     return spark.read.schema("time_stamp STRING, app_id STRING, count BIGINT").parquet(f"{run}/counts")
 
 
 def run_stream_complete_counts(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "complete-counts")
-    start_changelog(
+    start_with_state_partitions(spark, lambda: start_changelog(
         counts.complete_counts(archived_records(spark, root)), f"{run}/counts",
         f"{run}/checkpoint", "complete", TO_END,
-    ).awaitTermination()
+    )).awaitTermination()
     return read_last_batch(spark, f"{run}/counts")
 
 
 def run_stream_daily_counts_update(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "daily-counts")
-    start_changelog(
+    start_with_state_partitions(spark, lambda: start_changelog(
         counts.daily_counts(archived_records(spark, root)), f"{run}/changes",
         f"{run}/checkpoint", "update", TO_END,
-    ).awaitTermination()
+    )).awaitTermination()
     return read_latest_values(spark, f"{run}/changes", ["time_stamp", "app_id"])
 
 
 def run_stream_hourly_sms_mt_windows(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "hourly-windows")
-    start_changelog(
+    start_with_state_partitions(spark, lambda: start_changelog(
         counts.hourly_sms_mt_windows(archived_records(spark, root)), f"{run}/changes",
         f"{run}/checkpoint", "update", TO_END,
-    ).awaitTermination()
+    )).awaitTermination()
     latest = read_latest_values(spark, f"{run}/changes", ["window_start", "app_id"])
     return latest.select("window_start", "window_end", "app_id", "count")
 
 
 def run_stream_operator_revenue_hourly(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "operator-revenue")
-    start_changelog(
+    start_with_state_partitions(spark, lambda: start_changelog(
         counts.hourly_operator_revenue(archived_records(spark, root)), f"{run}/changes",
         f"{run}/checkpoint", "update", TO_END,
-    ).awaitTermination()
+    )).awaitTermination()
     return read_latest_values(spark, f"{run}/changes", ["window_start", "operator_name"])
 
 
 def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "dedup")
-    records.start_dedup_view(
+    start_with_state_partitions(spark, lambda: records.start_dedup_view(
         archived_records(spark, root), f"{run}/view", f"{run}/checkpoint", TO_END
-    ).awaitTermination()
+    )).awaitTermination()
     schema = "id STRING, " + REPORT.ddl()
     return spark.read.schema(schema).parquet(f"{run}/view")
 
