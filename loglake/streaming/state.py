@@ -18,8 +18,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per task slot of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    """One state partition per task slot of the cluster (the session's shuffle partitions when
+    the session cannot see the cluster, as on Spark Connect)."""
+    if hasattr(spark, "_jsparkSession"):
+        return max(1, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

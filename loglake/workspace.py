@@ -3,22 +3,36 @@
 Everything goes under the shared folder the cluster names in ``spark.checkpoint.dir``, never a
 machine-local temporary folder, so any executor (and a restarted driver) can reach it. Each run
 takes a new sub-folder, and a job only ever removes folders it created itself in the same run.
+
+File-system checks use Hadoop's FileSystem through the session's JVM when there is one; on a
+Spark Connect session they fall back to DataFrame reads, and staging folders are left in place.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+
+def _has_jvm(spark: SparkSession) -> bool:
+    """Whether the session is a classic one with a JVM behind it (not Spark Connect)."""
+    return hasattr(spark, "_jsparkSession")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when the cluster names none."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if _has_jvm(spark):
+        sc = spark.sparkContext
+        root = root or sc.getCheckpointDir()
+        if root and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -35,12 +49,23 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the file system that holds it."""
-    jpath, fs = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    if _has_jvm(spark):
+        jpath, fs = _fs(spark, path)
+        return bool(fs.exists(jpath))
+    try:
+        spark.read.format("binaryFile").load(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created (never call it on a caller's path)."""
+    if not _has_jvm(spark):
+        log.info("staging folder %s left in place: no file-system access from this session", path)
+        return
     jpath, fs = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
