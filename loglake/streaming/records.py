@@ -69,6 +69,20 @@ def start_dedup_view(
     return writer.start(view_path)
 
 
+def start_console_sink(
+    records: DataFrame, checkpoint: str, num_rows: int = 20, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print the new speed-view rows of every micro-batch with Spark's console sink."""
+    writer = (
+        speed_report_rows(records).writeStream.format("console").outputMode("append")
+        .option("numRows", str(num_rows)).option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def start_console_preview(
     records: DataFrame, checkpoint: str, num_rows: int = 20, trigger: dict | None = None,
     record_path: str | None = None,

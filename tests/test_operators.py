@@ -277,3 +277,16 @@ def test_complete_mode_changelog_keeps_two_tables(spark, scratch):
     kept = sorted(d for d in os.listdir(out) if d.startswith("batch_id="))
     assert len(kept) == 2, kept
     assert [tuple(r) for r in read_last_batch(spark, out).collect()] == [("2024-01-02", "A", 10)]
+
+
+def test_console_sink_takes_every_new_row(spark, scratch):
+    """The rows are printed by the JVM; the query's progress shows they were all written."""
+    from loglake.streaming.records import start_console_sink
+
+    archive = f"{scratch}/topic"
+    messages_df(spark, [line(base_fields()), "", None]).write.parquet(archive)
+    records = spark.readStream.schema(MESSAGE_SCHEMA).parquet(archive)
+    q = start_console_sink(records, f"{scratch}/ckpt", trigger={"availableNow": True})
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 3
+    assert q.exception() is None
