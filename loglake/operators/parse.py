@@ -129,7 +129,7 @@ def fail_on_problem(df: DataFrame, problem: Column, where: Column) -> DataFrame:
 def batch_report_rows(lines: DataFrame, layout: Layout = REPORT, strict: bool = True) -> DataFrame:
     """Report rows of landed lines, one per line, repeats kept.
 
-    ``strict`` fails the job on a malformed line, as the original batch layer does; otherwise
+    ``strict`` fails the job on a malformed line (the batch layer's default); otherwise
     malformed lines are dropped (see ``classify_lines`` to keep them aside).
     """
     df = with_tokens(lines, upto=layout.max_position)

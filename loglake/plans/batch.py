@@ -2,8 +2,8 @@
 
 Three ways to build it:
 
-* ``build_batch_view_strict`` fails the whole run on any malformed line, as the original batch
-  job does; the earlier view stays as it was.
+* ``build_batch_view_strict`` fails the whole run on any malformed line, so no report row is
+  ever published from a partly broken landing; the earlier view stays as it was.
 * ``build_batch_view_quarantine`` keeps going and sets malformed lines aside with a reason.
 * ``build_batch_view_incremental`` takes only files not taken by an earlier run, appending
   their rows; a stopped or restarted run neither repeats nor skips a file.
