@@ -12,7 +12,7 @@ hot; repeats are a handful per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions import field_at, field_of, has_fields, is_transaction_id, payload_text, split_fields
@@ -82,6 +82,16 @@ def first_occurrences(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def store_unique_transactions(lines: DataFrame, messages: DataFrame, path: str) -> None:
+    """Write the de-duplicated transactions (id, text, n_seen, in_files, in_topic) as Parquet."""
+    unique_transaction_texts(lines, messages).drop(TOKENS).write.mode("overwrite").parquet(path)
+
+
+def read_unique_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Stored de-duplicated transactions, with their tokens split again on read."""
+    return spark.read.parquet(path).withColumn(TOKENS, split_fields(TEXT))
+
+
 def unique_transaction_texts(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per transaction id with its chosen text and tokens (see module docstring)."""
     return first_occurrences(transaction_occurrences(lines, messages))

@@ -1,7 +1,9 @@
 """Per-transaction measures: every id counted once across repeats, re-sends and layer overlap.
 
-All of them start from ``unique_transaction_texts`` (one aggregation by id) and then parse the
-chosen text of each transaction, so each query shuffles the raw rows once.
+Each report is a function of the de-duplicated transaction table (``unique_transaction_texts``:
+one aggregation by id, the only shuffle of raw rows) and parses the chosen text of each
+transaction. A reporting run can store that table once (``store_unique_transactions``) and
+compute every report from it, paying for the raw shuffle once.
 """
 
 from __future__ import annotations
@@ -23,7 +25,12 @@ from loglake.functions import (
     split_fields,
     sum_money,
 )
-from loglake.operators.dedup import unique_transaction_texts, unique_transactions
+from loglake.operators.dedup import (
+    read_unique_transactions,
+    store_unique_transactions,
+    unique_transaction_texts,
+    unique_transactions,
+)
 from loglake.operators.parse import TOKENS, line_problem, select_layout, with_tokens
 from loglake.operators.ranking import top_k
 from loglake.plans import sql_fragments as _sql
@@ -39,13 +46,13 @@ def _day():
     return day_prefix(_f("time_stamp"))
 
 
-def app_catalog(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def app_catalog(transactions: DataFrame) -> DataFrame:
     """Latest name, provider and state of each application, from its newest transaction.
 
     ``max_by`` over (event time, id) keeps one candidate per app per task before the shuffle, so
     a hot application costs one row per task.
     """
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     t = u.select(
         event_time(_f("time_stamp")).alias("t"),
         "id",
@@ -73,17 +80,17 @@ def app_catalog(lines: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def top_subscribers_by_spend(lines: DataFrame, messages: DataFrame, k: int = 100) -> DataFrame:
+def top_subscribers_by_spend(transactions: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` subscriber numbers with the highest total charge over all transactions, for fraud
     and loyalty review; ties broken by the number in byte order."""
-    per_msisdn = subscriber_totals(lines, messages)
+    per_msisdn = subscriber_totals(transactions)
     ranked = top_k(per_msisdn, [F.col("spend").desc(), F.col("msisdn")], k)
     return ranked.select(F.col("rank").cast("int"), "msisdn", "n", "spend")
 
 
-def subscriber_totals(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def subscriber_totals(transactions: DataFrame) -> DataFrame:
     """Transactions and total charge per subscriber number (numbers left empty are skipped)."""
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     msisdn = _f("msisdn")
     return (
         u.where(msisdn != F.lit(""))
@@ -92,9 +99,9 @@ def subscriber_totals(lines: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_daily_spend(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def subscriber_daily_spend(transactions: DataFrame) -> DataFrame:
     """Transactions and total charge per subscriber number and day: a high-cardinality grouping."""
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     msisdn = _f("msisdn")
     return (
         u.where(msisdn != F.lit(""))
@@ -103,10 +110,10 @@ def subscriber_daily_spend(lines: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def monthly_provider_statement(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def monthly_provider_statement(transactions: DataFrame) -> DataFrame:
     """Per month and service provider: transactions, successful ones (S1000), billed amount and
     provider revenue. Transactions whose time does not start with a real date are left out."""
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     stamp = _f("time_stamp")
     month = F.when(calendar_day(F.substring(stamp, 1, 10)).isNotNull(), F.substring(stamp, 1, 7))
     return (
@@ -122,12 +129,12 @@ def monthly_provider_statement(lines: DataFrame, messages: DataFrame) -> DataFra
     )
 
 
-def response_codes_by_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def response_codes_by_day(transactions: DataFrame) -> DataFrame:
     """Transactions per day and response code, the code's most frequent description, and its
     share of the day. The description vote is a count per (day, code, description), then one
     ``min_by`` per (day, code): most frequent first, smallest text on ties.
     """
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     votes = u.groupBy(
         _day().alias("day"), _f("response_code").alias("response_code"),
         _f("response_desc").alias("response_desc"),
@@ -145,9 +152,9 @@ def response_codes_by_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def failure_rate_by_app_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def failure_rate_by_app_day(transactions: DataFrame) -> DataFrame:
     """Share of transactions per day and application whose response code is not S1000."""
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     failed = F.coalesce(_f("response_code") != F.lit("S1000"), F.lit(True))
     return (
         u.groupBy(_day().alias("day"), _f("app_id").alias("app_id"))
@@ -160,10 +167,10 @@ def failure_rate_by_app_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
 ROLLUP_LEVELS = {0: "sp_app_day", 1: "sp_app", 3: "sp", 7: "all"}
 
 
-def revenue_rollup_provider_app_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def revenue_rollup_provider_app_day(transactions: DataFrame) -> DataFrame:
     """Revenue and transactions at four levels for drill-down: provider-app-day, provider-app,
     provider and grand total, each row naming its level."""
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     rows = u.select(
         _f("sp_id").alias("sp_id"), _f("app_id").alias("app_id"), _day().alias("day"),
         _f("sp_revenue").alias("sp_revenue"),
@@ -179,9 +186,9 @@ def revenue_rollup_provider_app_day(lines: DataFrame, messages: DataFrame) -> Da
     )
 
 
-def ussd_session_summary(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def ussd_session_summary(transactions: DataFrame) -> DataFrame:
     """Per USSD session id: transactions, distinct applications, first and last real event time."""
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     session = _f("session_id_ussd")
     t = event_time(_f("time_stamp"))
     return (
@@ -200,13 +207,13 @@ def ussd_session_summary(lines: DataFrame, messages: DataFrame) -> DataFrame:
 QUANTILE_ACCURACY = 10000
 
 
-def approx_charge_quantiles_by_app(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def approx_charge_quantiles_by_app(transactions: DataFrame) -> DataFrame:
     """Median and 95th percentile of charges per app with a mergeable quantile sketch.
 
     The sketch answers with values seen in the data, within 1/accuracy of n of the exact rank,
     and its state is bounded per group, so a hot application is no harder than a small one.
     """
-    u = unique_transaction_texts(lines, messages)
+    u = transactions
     charges = u.select(_f("app_id").alias("app_id"), money(_f("charge_amount")).alias("charge")) \
         .where(F.col("charge").isNotNull())
     q = F.percentile_approx("charge", [0.5, 0.95], QUANTILE_ACCURACY)
@@ -281,16 +288,50 @@ def _both(fn):
     return run
 
 
+def _per_transaction(fn):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return fn(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root)))
+
+    run.__name__ = f"run_{fn.__name__}"
+    run.__doc__ = fn.__doc__
+    return run
+
+
+# Reports computed from one stored de-duplicated transaction table by ``build_transaction_reports``.
+TRANSACTION_REPORTS = {
+    "app_catalog": app_catalog,
+    "top_subscribers_by_spend": top_subscribers_by_spend,
+    "subscriber_daily_spend": subscriber_daily_spend,
+    "monthly_provider_statement": monthly_provider_statement,
+    "response_codes_by_day": response_codes_by_day,
+    "failure_rate_by_app_day": failure_rate_by_app_day,
+    "revenue_rollup_provider_app_day": revenue_rollup_provider_app_day,
+    "ussd_session_summary": ussd_session_summary,
+    "approx_charge_quantiles_by_app": approx_charge_quantiles_by_app,
+}
+
+
+def build_transaction_reports(
+    spark: SparkSession, lines: DataFrame, messages: DataFrame, out_dir: str
+) -> None:
+    """Store the de-duplicated transactions once, then write every per-transaction report from
+    them as Parquet under ``out_dir/<report>``: one shuffle of the raw rows for all reports."""
+    store_unique_transactions(lines, messages, f"{out_dir}/unique_transactions")
+    stored = read_unique_transactions(spark, f"{out_dir}/unique_transactions")
+    for name, report in TRANSACTION_REPORTS.items():
+        report(stored).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
 run_unique_transactions = _both(unique_transactions)
-run_app_catalog = _both(app_catalog)
-run_top_subscribers_by_spend = _both(top_subscribers_by_spend)
-run_subscriber_daily_spend = _both(subscriber_daily_spend)
-run_monthly_provider_statement = _both(monthly_provider_statement)
-run_response_codes_by_day = _both(response_codes_by_day)
-run_failure_rate_by_app_day = _both(failure_rate_by_app_day)
-run_revenue_rollup_provider_app_day = _both(revenue_rollup_provider_app_day)
-run_ussd_session_summary = _both(ussd_session_summary)
-run_approx_charge_quantiles_by_app = _both(approx_charge_quantiles_by_app)
+run_app_catalog = _per_transaction(app_catalog)
+run_top_subscribers_by_spend = _per_transaction(top_subscribers_by_spend)
+run_subscriber_daily_spend = _per_transaction(subscriber_daily_spend)
+run_monthly_provider_statement = _per_transaction(monthly_provider_statement)
+run_response_codes_by_day = _per_transaction(response_codes_by_day)
+run_failure_rate_by_app_day = _per_transaction(failure_rate_by_app_day)
+run_revenue_rollup_provider_app_day = _per_transaction(revenue_rollup_provider_app_day)
+run_ussd_session_summary = _per_transaction(ussd_session_summary)
+run_approx_charge_quantiles_by_app = _per_transaction(approx_charge_quantiles_by_app)
 run_layer_overlap_by_day = _both(layer_overlap_by_day)
 run_batch_stream_agreement = _both(batch_stream_agreement)
 

@@ -84,3 +84,16 @@ def test_preview_is_twenty_rows_of_the_view(spark):
     view = Counter(tuple(r) for r in duck_for(folder).execute(batch.BATCH_VIEW_SQL).fetchall())
     assert sum(shown.values()) == min(20, sum(view.values()))
     assert not shown - view
+
+
+def test_reports_from_stored_transactions_equal_direct_reports(spark, scratch):
+    from loglake.plans.inputs import lines_of, messages_of
+
+    folder = tables_dir("sf0.01")
+    transactions.build_transaction_reports(
+        spark, lines_of(spark, folder), messages_of(spark, folder), f"{scratch}/reports"
+    )
+    for name in ("app_catalog", "monthly_provider_statement", "revenue_rollup_provider_app_day"):
+        stored = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/reports/{name}").collect())
+        direct = Counter(tuple(r) for r in getattr(transactions, f"run_{name}")(spark, folder).collect())
+        assert stored == direct, name
