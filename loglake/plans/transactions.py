@@ -52,8 +52,7 @@ def app_catalog(transactions: DataFrame) -> DataFrame:
     ``max_by`` over (event time, id) keeps one candidate per app per task before the shuffle, so
     a hot application costs one row per task.
     """
-    u = transactions
-    t = u.select(
+    t = transactions.select(
         event_time(_f("time_stamp")).alias("t"),
         "id",
         _f("app_id").alias("app_id"),
@@ -90,10 +89,9 @@ def top_subscribers_by_spend(transactions: DataFrame, k: int = 100) -> DataFrame
 
 def subscriber_totals(transactions: DataFrame) -> DataFrame:
     """Transactions and total charge per subscriber number (numbers left empty are skipped)."""
-    u = transactions
     msisdn = _f("msisdn")
     return (
-        u.where(msisdn != F.lit(""))
+        transactions.where(msisdn != F.lit(""))
         .groupBy(msisdn.alias("msisdn"))
         .agg(F.count(F.lit(1)).alias("n"), sum_money(_f("charge_amount")).alias("spend"))
     )
@@ -101,10 +99,9 @@ def subscriber_totals(transactions: DataFrame) -> DataFrame:
 
 def subscriber_daily_spend(transactions: DataFrame) -> DataFrame:
     """Transactions and total charge per subscriber number and day: a high-cardinality grouping."""
-    u = transactions
     msisdn = _f("msisdn")
     return (
-        u.where(msisdn != F.lit(""))
+        transactions.where(msisdn != F.lit(""))
         .groupBy(msisdn.alias("msisdn"), _day().alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), sum_money(_f("charge_amount")).alias("spend"))
     )
@@ -113,11 +110,10 @@ def subscriber_daily_spend(transactions: DataFrame) -> DataFrame:
 def monthly_provider_statement(transactions: DataFrame) -> DataFrame:
     """Per month and service provider: transactions, successful ones (S1000), billed amount and
     provider revenue. Transactions whose time does not start with a real date are left out."""
-    u = transactions
     stamp = _f("time_stamp")
     month = F.when(calendar_day(F.substring(stamp, 1, 10)).isNotNull(), F.substring(stamp, 1, 7))
     return (
-        u.select(month.alias("month"), _f("sp_id").alias("sp_id"), TOKENS)
+        transactions.select(month.alias("month"), _f("sp_id").alias("sp_id"), TOKENS)
         .where(F.col("month").isNotNull())
         .groupBy("month", "sp_id")
         .agg(
@@ -134,8 +130,7 @@ def response_codes_by_day(transactions: DataFrame) -> DataFrame:
     share of the day. The description vote is a count per (day, code, description), then one
     ``min_by`` per (day, code): most frequent first, smallest text on ties.
     """
-    u = transactions
-    votes = u.groupBy(
+    votes = transactions.groupBy(
         _day().alias("day"), _f("response_code").alias("response_code"),
         _f("response_desc").alias("response_desc"),
     ).agg(F.count(F.lit(1)).alias("c"))
@@ -154,10 +149,9 @@ def response_codes_by_day(transactions: DataFrame) -> DataFrame:
 
 def failure_rate_by_app_day(transactions: DataFrame) -> DataFrame:
     """Share of transactions per day and application whose response code is not S1000."""
-    u = transactions
     failed = F.coalesce(_f("response_code") != F.lit("S1000"), F.lit(True))
     return (
-        u.groupBy(_day().alias("day"), _f("app_id").alias("app_id"))
+        transactions.groupBy(_day().alias("day"), _f("app_id").alias("app_id"))
         .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(failed, 1)).alias("n_failed"))
         .withColumn("failure_rate", (F.col("n_failed") / F.col("n")).cast("double"))
     )
@@ -170,8 +164,7 @@ ROLLUP_LEVELS = {0: "sp_app_day", 1: "sp_app", 3: "sp", 7: "all"}
 def revenue_rollup_provider_app_day(transactions: DataFrame) -> DataFrame:
     """Revenue and transactions at four levels for drill-down: provider-app-day, provider-app,
     provider and grand total, each row naming its level."""
-    u = transactions
-    rows = u.select(
+    rows = transactions.select(
         _f("sp_id").alias("sp_id"), _f("app_id").alias("app_id"), _day().alias("day"),
         _f("sp_revenue").alias("sp_revenue"),
     )
@@ -188,11 +181,10 @@ def revenue_rollup_provider_app_day(transactions: DataFrame) -> DataFrame:
 
 def ussd_session_summary(transactions: DataFrame) -> DataFrame:
     """Per USSD session id: transactions, distinct applications, first and last real event time."""
-    u = transactions
     session = _f("session_id_ussd")
     t = event_time(_f("time_stamp"))
     return (
-        u.where(session != F.lit(""))
+        transactions.where(session != F.lit(""))
         .groupBy(session.alias("session_id"))
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -213,8 +205,7 @@ def approx_charge_quantiles_by_app(transactions: DataFrame) -> DataFrame:
     The sketch answers with values seen in the data, within 1/accuracy of n of the exact rank,
     and its state is bounded per group, so a hot application is no harder than a small one.
     """
-    u = transactions
-    charges = u.select(_f("app_id").alias("app_id"), money(_f("charge_amount")).alias("charge")) \
+    charges = transactions.select(_f("app_id").alias("app_id"), money(_f("charge_amount")).alias("charge")) \
         .where(F.col("charge").isNotNull())
     q = F.percentile_approx("charge", [0.5, 0.95], QUANTILE_ACCURACY)
     out = charges.groupBy("app_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
