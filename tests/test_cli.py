@@ -47,3 +47,52 @@ def test_summary_command_counts_sms_mt(spark, scratch):
                  "--location", f"{scratch}/summary"]) == 0
     got = sorted(tuple(r) for r in spark.table("cli_summary").collect())
     assert got == [("2024-01-02", "A", 2), ("2024-01-02", "B", 1)]
+
+
+def _run_until(spark, argv, done, timeout_s=180):
+    """Run a blocking command in a thread, stop its query once ``done()`` holds."""
+    import threading
+    import time
+
+    result = {}
+    thread = threading.Thread(target=lambda: result.setdefault("code", main(argv)), daemon=True)
+    thread.start()
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline and not done():
+            time.sleep(0.5)
+        assert done(), f"no result from {argv[0]} within {timeout_s} s"
+    finally:
+        for q in spark.streams.active:
+            q.stop()
+        thread.join(60)
+    return result.get("code")
+
+
+def test_spool_view_and_serve_commands(spark, scratch):
+    spool, speed = f"{scratch}/spool", f"{scratch}/speed"
+    batch = f"{scratch}/batch"
+    _land(spool, "a.log", [_line("A"), ""])
+    from loglake.workspace import path_exists
+
+    def speed_rows():
+        return path_exists(spark, speed) and read_view(spark, speed).count() == 2
+
+    code = _run_until(spark, ["spool-view", "--spool", spool, "--view", speed,
+                              "--checkpoint", f"{scratch}/ckpt1", "--trigger-seconds", "1"], speed_rows)
+    assert code == 0
+    assert sorted(r.sp_id or "" for r in read_view(spark, speed).collect()) == ["", "f3"]
+
+    _land(f"{scratch}/landing", "b.log", [_line("B")])
+    assert main(["batch-view", "--input", f"{scratch}/landing", "--view", batch]) == 0
+
+    def published():
+        try:
+            return spark.table("cli_report").count() == 3
+        except Exception:
+            return False
+
+    code = _run_until(spark, ["serve", "--batch-view", batch, "--speed-view", speed,
+                              "--table", "cli_report", "--location", f"{scratch}/report",
+                              "--checkpoint", f"{scratch}/ckpt2", "--period-seconds", "1"], published)
+    assert code == 0
