@@ -5,6 +5,7 @@
     spool-view   spool folder -> speed view, runs until stopped
     serve        both views -> report table, refreshed every period, runs until stopped
     summary      landed files + speed view -> daily SMS MT summary table
+    reports      the lake's tables -> every traffic, transaction and audit report as Parquet
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster settings (including
 ``spark.checkpoint.dir``) come from ``spark-submit`` or the cluster's defaults.
@@ -82,6 +83,40 @@ def summary(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def reports(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Every report over the lake's tables, each written to ``out/<name>``. The per-transaction
+    reports share one stored de-duplication of the transactions."""
+    from loglake.plans import audits, traffic, transactions
+    from loglake.plans.inputs import lines_of, messages_of
+
+    lines, messages = lines_of(spark, args.tables), messages_of(spark, args.tables)
+    transactions.build_transaction_reports(spark, lines, messages, args.out)
+    table_reports = {
+        "daily_traffic_by_channel": traffic.run_daily_traffic_by_channel,
+        "daily_summary": traffic.run_sms_mt_daily_counts,
+        "daily_revenue_by_provider": traffic.run_daily_revenue_by_provider,
+        "daily_revenue_by_operator": traffic.run_daily_revenue_by_operator,
+        "traffic_pivot_operator_channel": traffic.run_traffic_pivot_operator_channel,
+        "top_apps_by_sms_mt_per_day": traffic.run_top_apps_by_sms_mt_per_day,
+        "top_apps_per_provider": traffic.run_top_apps_per_provider,
+        "app_traffic_day_over_day": traffic.run_app_traffic_day_over_day,
+        "hot_app_skew_report": traffic.run_hot_app_skew_report,
+        "approx_subscribers_by_app_day": traffic.run_approx_subscribers_by_app_day,
+        "time_stamp_formats": traffic.run_time_stamp_formats,
+        "layer_overlap_by_day": transactions.run_layer_overlap_by_day,
+        "batch_stream_agreement": transactions.run_batch_stream_agreement,
+        "line_quality_by_file": audits.run_line_quality_by_file,
+        "repeated_lines": audits.run_repeated_lines,
+        "late_lines_by_day": audits.run_late_lines_by_day,
+        "landing_lag_by_node": audits.run_landing_lag_by_node,
+        "topic_partition_audit": audits.run_topic_partition_audit,
+        "late_messages": audits.run_late_messages,
+    }
+    for name, run in table_reports.items():
+        run(spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/{name}")
+    return 0
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="loglake", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -126,6 +161,11 @@ def parser() -> argparse.ArgumentParser:
     m.add_argument("--table", required=True)
     m.add_argument("--location")
     m.set_defaults(run=summary)
+
+    r = sub.add_parser("reports", help="write every report over the lake's tables")
+    r.add_argument("--tables", required=True, help="folder holding the lake's tables")
+    r.add_argument("--out", required=True, help="folder to write one Parquet folder per report into")
+    r.set_defaults(run=reports)
     return p
 
 

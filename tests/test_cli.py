@@ -96,3 +96,18 @@ def test_spool_view_and_serve_commands(spark, scratch):
                               "--table", "cli_report", "--location", f"{scratch}/report",
                               "--checkpoint", f"{scratch}/ckpt2", "--period-seconds", "1"], published)
     assert code == 0
+
+
+def test_reports_command_writes_every_report(spark, scratch):
+    from tests.conftest import tables_dir
+
+    from loglake.plans import traffic
+
+    out = f"{scratch}/reports"
+    assert main(["reports", "--tables", tables_dir("sf0.001"), "--out", out]) == 0
+    written = set(os.listdir(out))
+    assert {"unique_transactions", "app_catalog", "daily_summary", "late_messages"} <= written
+    assert len(written) == 29
+    direct = traffic.run_sms_mt_daily_counts(spark, tables_dir("sf0.001"))
+    assert spark.read.parquet(f"{out}/daily_summary").exceptAll(direct).count() == 0
+    assert spark.read.parquet(f"{out}/daily_summary").count() == direct.count()
