@@ -44,7 +44,15 @@ def subscribe_topic(
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
-    return reader.load()
+    try:
+        return reader.load()
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError(
+                "Spark's Kafka connector is not on the classpath; add the spark-sql-kafka package "
+                "matching this Spark version (for example with spark-submit --packages)"
+            ) from exc
+        raise
 
 
 def stream_message_archive(

@@ -290,3 +290,14 @@ def test_console_sink_takes_every_new_row(spark, scratch):
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) == 3
     assert q.exception() is None
+
+
+def test_topic_subscription_explains_a_missing_connector(spark):
+    from loglake.sources.topic import subscribe_topic
+
+    try:
+        df = subscribe_topic(spark, "localhost:9", "sdp.tx")
+    except RuntimeError as exc:
+        assert "Kafka connector" in str(exc)
+    else:
+        assert df.isStreaming and "value" in df.columns
