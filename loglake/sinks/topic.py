@@ -36,4 +36,12 @@ def publish_stream_to_topic(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    try:
+        return writer.start()
+    except Exception as exc:
+        if "kafka" in str(exc).lower() and "data source" in str(exc).lower():
+            raise RuntimeError(
+                "Spark's Kafka connector is not on the classpath; add the spark-sql-kafka package "
+                "matching this Spark version (for example with spark-submit --packages)"
+            ) from exc
+        raise

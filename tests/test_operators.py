@@ -301,3 +301,19 @@ def test_topic_subscription_explains_a_missing_connector(spark):
         assert "Kafka connector" in str(exc)
     else:
         assert df.isStreaming and "value" in df.columns
+
+
+def test_topic_publishing_explains_a_missing_connector(spark, scratch):
+    import os
+
+    from loglake.sinks.topic import publish_stream_to_topic
+    from loglake.sources.files import stream_landed_lines
+
+    os.makedirs(f"{scratch}/spool")
+    lines = stream_landed_lines(spark, f"{scratch}/spool")
+    try:
+        q = publish_stream_to_topic(lines, "localhost:9", "sdp.tx", f"{scratch}/ckpt")
+    except RuntimeError as exc:
+        assert "Kafka connector" in str(exc)
+    else:
+        q.stop()
