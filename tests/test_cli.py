@@ -111,3 +111,16 @@ def test_reports_command_writes_every_report(spark, scratch):
     direct = traffic.run_sms_mt_daily_counts(spark, tables_dir("sf0.001"))
     assert spark.read.parquet(f"{out}/daily_summary").exceptAll(direct).count() == 0
     assert spark.read.parquet(f"{out}/daily_summary").count() == direct.count()
+
+
+def test_landed_file_reader_keeps_carriage_returns_and_blank_lines(spark, scratch):
+    from loglake.operators.parse import parse_all_fields
+    from loglake.sources.files import read_landed_lines
+
+    landing = f"{scratch}/landing"
+    _land(landing, "c.log", [_line("A") + "\r", "", _line("B")])
+    rows = parse_all_fields(read_landed_lines(spark, landing)).collect()
+    assert len(rows) == 3
+    last_tokens = sorted(r.tokens[-1] for r in rows)
+    assert last_tokens == ["", "f60", "f60\r"]
+    assert all(r.file_path.endswith("/node01/c.log") for r in rows)
