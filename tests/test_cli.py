@@ -124,3 +124,20 @@ def test_landed_file_reader_keeps_carriage_returns_and_blank_lines(spark, scratc
     last_tokens = sorted(r.tokens[-1] for r in rows)
     assert last_tokens == ["", "f60", "f60\r"]
     assert all(r.file_path.endswith("/node01/c.log") for r in rows)
+
+
+def test_spool_takes_a_late_file_with_an_old_modification_time(spark, scratch):
+    import time
+
+    from loglake.sources.files import stream_landed_lines
+    from loglake.streaming.speed import start_spool_view
+
+    spool, view, ckpt = f"{scratch}/spool", f"{scratch}/view", f"{scratch}/ckpt"
+    _land(spool, "new.log", [_line("A")])
+    start_spool_view(stream_landed_lines(spark, spool), view, ckpt, {"availableNow": True}).awaitTermination()
+    _land(spool, "old.log", [_line("B")])
+    month_ago = time.time() - 30 * 86400
+    os.utime(os.path.join(spool, "node01", "old.log"), (month_ago, month_ago))
+    start_spool_view(stream_landed_lines(spark, spool), view, ckpt, {"availableNow": True}).awaitTermination()
+    assert sorted(r.file_path.rsplit("/", 1)[-1] for r in spark.read.parquet(view).collect()) == [
+        "new.log", "old.log"]
