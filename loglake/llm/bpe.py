@@ -169,13 +169,8 @@ def run_bpe(spark: SparkSession, root: str, tokenizer_path: str | None = None) -
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents with their token ids, as an array, and the text decoded from them. Columns
-    named ``token_ids`` or ``decoded`` that the documents already have are replaced."""
-
-    @F.pandas_udf("array<int>")
-    def as_array(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda b: np.frombuffer(b, "<i4"))
-
+    """The documents with their ``token_ids`` (little-endian unsigned 32-bit integers, as bytes) and
+    the text ``decoded`` from them. Columns of these names that the documents have are replaced."""
     done = encode_and_decode(docs, read_local(default_tokenizer("word_bpe_49k.json")))
     kept = [c for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
-    return done.select(*[F.col(f"doc.`{c}`") for c in kept], as_array("ids").alias("token_ids"), "decoded")
+    return done.select(*[F.col(f"doc.`{c}`") for c in kept], F.col("ids").alias("token_ids"), "decoded")
