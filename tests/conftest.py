@@ -27,6 +27,9 @@ def tables_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from the same folder as the tests.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), *filter(None, [os.environ.get("PYTHONPATH")])])
     builder = (
         SparkSession.builder.master("local[8]")
         .appName("loglake-tests")
@@ -34,11 +37,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loglake-ckpt-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loglake-ckpt-"))
     yield session
 
 
