@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from loglake.operators.parse import batch_report_rows, classify_lines
 from loglake.plans import sql_fragments as _sql
 from loglake.plans.inputs import lines_of
-from loglake.sinks.files import overwrite_parquet, publish_from_staging
+from loglake.sinks.files import publish_from_staging, publish_version
 from loglake.sources.files import stream_landed_lines
 from loglake.sources.views import read_view
 from loglake.spec import REPORT, Layout
-from loglake.workspace import new_run_dir, path_exists, remove_own_dir
+from loglake.workspace import current_version, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def empty_view(spark: SparkSession, layout: Layout = REPORT) -> DataFrame:
 
 def read_view_or_empty(spark: SparkSession, path: str, layout: Layout = REPORT) -> DataFrame:
     """The view at ``path``, or an empty one when no run has written it yet."""
-    return read_view(spark, path, layout) if path_exists(spark, path) else empty_view(spark, layout)
+    return read_view(spark, path, layout) if current_version(spark, path) else empty_view(spark, layout)
 
 
 def preview(view: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -65,20 +65,17 @@ def build_batch_view_strict(
 ) -> None:
     """Overwrite the view with one report row per line, or fail leaving it untouched.
 
-    Rows are first written to a staging folder of this run; the failure check runs inside that
-    job, so a malformed line stops it before the view is touched.
+    The failure check runs inside the job that writes the view's new version, so a malformed line
+    stops it before that version counts.
     """
-    staged = new_run_dir(spark, "batch-view-staging")
     try:
-        overwrite_parquet(batch_report_rows(lines, layout, strict=True), staged)
+        version = publish_version(batch_report_rows(lines, layout, strict=True), view_path)
     except Exception as exc:
-        remove_own_dir(spark, staged)
         if _is_malformed_failure(exc):
             raise MalformedLogError(str(exc).splitlines()[0][:500]) from exc
         raise
     if show_preview:
-        preview(spark.read.parquet(staged)).show(PREVIEW_ROWS, truncate=False)
-    publish_from_staging(spark, staged, [(view_path, None, layout.names)])
+        preview(spark.read.parquet(version)).show(PREVIEW_ROWS, truncate=False)
 
 
 def build_batch_view_quarantine(
@@ -104,7 +101,7 @@ def build_batch_view_quarantine(
         F.when(~good, F.col("file_path")).alias("file_path"),
         "reason",
     )
-    overwrite_parquet(rows, staged)
+    rows.write.parquet(staged)
     publish_from_staging(spark, staged, [
         (view_path, "reason IS NULL", layout.names),
         (quarantine_path, "reason IS NOT NULL", QUARANTINE_COLUMNS),
@@ -119,7 +116,7 @@ def build_batch_view_incremental(
     files_log_path: str,
     checkpoint: str,
     layout: Layout = REPORT,
-    max_files_per_run: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Take every landed file not taken before and append its rows to the view.
 
@@ -128,11 +125,13 @@ def build_batch_view_incremental(
     under its own batch number, replacing that batch number only, so replaying a batch after a
     failure does not duplicate rows. The files each batch took are logged beside the view.
     """
-    stream = stream_landed_lines(spark, landing_folder, max_files_per_run)
+    stream = stream_landed_lines(spark, landing_folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch, layout).withColumn("batch_id", F.lit(batch_id))
-        classified.persist()
+        bad = F.col("reason").isNotNull()
+        classified = classify_lines(batch, layout).select(
+            *layout.names, F.when(bad, F.col("value")).alias("value"), "file_path", "reason",
+            F.lit(batch_id).alias("batch_id")).persist()
         try:
             dynamic = {"partitionOverwriteMode": "dynamic"}
             (classified.where("reason IS NULL").select(*layout.names, "batch_id")
@@ -140,7 +139,7 @@ def build_batch_view_incremental(
             (classified.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS, "batch_id")
              .write.mode("overwrite").options(**dynamic).partitionBy("batch_id")
              .parquet(quarantine_path))
-            (batch.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
+            (classified.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"))
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").options(**dynamic).partitionBy("batch_id")
              .parquet(files_log_path))
@@ -176,9 +175,8 @@ def run_batch_view_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_preview_rows(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "batch-view")
-    build_batch_view_quarantine(spark, lines_of(spark, root), f"{run}/view", f"{run}/quarantine")
-    return preview(read_view(spark, f"{run}/view"))
+    """Up to 20 rows of the batch view, parsed from as many lines as that takes."""
+    return preview(batch_report_rows(lines_of(spark, root), strict=False))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

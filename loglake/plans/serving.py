@@ -19,14 +19,13 @@ from loglake.plans import sql_fragments as _sql
 from loglake.plans.batch import build_batch_view_quarantine
 from loglake.plans.inputs import PUBLISHED_REPORT, PUBLISHED_SUMMARY, lines_of, messages_of, table_of
 from loglake.plans.traffic import sms_mt_daily_counts
-from loglake.sinks.files import overwrite_parquet
 from loglake.sinks.tables import create_table_if_absent, overwrite_table, overwrite_table_partitions
 from loglake.sources.tables import table_stream_path
 from loglake.sources.topic import stream_message_archive
 from loglake.sources.views import read_view
 from loglake.spec import REPORT, SUMMARY_KEYS
 from loglake.streaming.speed import start_speed_view
-from loglake.workspace import new_run_dir, remove_own_dir
+from loglake.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +53,7 @@ def refresh_report(
     merged = merge_views(batch, speed)
     merged.createOrReplaceTempView(MERGED_VIEW)
     create_table_if_absent(spark, table, REPORT.ddl(), location)
-    overwrite_table(spark.table(MERGED_VIEW), table)
+    overwrite_table(merged, table)
 
 
 def publish_report(spark: SparkSession, rows: DataFrame, table: str, location: str | None = None) -> None:
@@ -120,14 +119,9 @@ def publish_daily_summary(spark: SparkSession, counts: DataFrame, table: str, lo
 
 
 def upsert_daily_summary(spark: SparkSession, fresh: DataFrame, table: str, location: str | None = None) -> None:
-    """Merge fresh counts into the summary table. The merge reads the table it replaces, so the
-    merged rows are staged in the shared folder first and the table is rewritten from there."""
+    """Merge fresh counts into the summary table, which the merge itself reads."""
     create_table_if_absent(spark, table, SUMMARY_DDL, location)
-    merged = merge_summary_counts(fresh, spark.table(table))
-    staged = new_run_dir(spark, "summary-staging")
-    overwrite_parquet(merged, staged)
-    overwrite_table(spark.read.parquet(staged), table)
-    remove_own_dir(spark, staged)
+    overwrite_table(merge_summary_counts(fresh, spark.table(table)), table)
 
 
 def reconcile_report_by_day(published: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -197,7 +191,7 @@ def run_report_refresh_by_day(spark: SparkSession, root: str) -> DataFrame:
     table = table_name_for_run(run, "report_by_day")
     create_report_by_day(spark, table, f"{run}/report_by_day")
     seed = table_of(spark, root, PUBLISHED_REPORT).select(*REPORT.names, _day_key())
-    overwrite_table(seed.hint("rebalance", DAY_KEY), table)
+    overwrite_table_partitions(seed.hint("rebalance", DAY_KEY), table)
     replace_report_days(fresh_report_rows(lines_of(spark, root), messages_of(spark, root)), table)
     return read_report_by_day(spark, table)
 

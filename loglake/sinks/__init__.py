@@ -1,6 +1,6 @@
 """Writers: Parquet views, catalog tables, a JDBC table, the console and the topic."""
 
-from loglake.sinks.files import overwrite_parquet, publish_from_staging
+from loglake.sinks.files import publish_version, publish_from_staging
 from loglake.sinks.tables import (
     create_table_if_absent,
     overwrite_table,
@@ -11,7 +11,7 @@ from loglake.sinks.topic import publish_stream_to_topic
 
 __all__ = [
     "create_table_if_absent",
-    "overwrite_parquet",
+    "publish_version",
     "overwrite_table",
     "overwrite_table_partitions",
     "publish_from_staging",

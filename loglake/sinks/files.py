@@ -1,23 +1,39 @@
-"""Parquet folder writers.
+"""Parquet views published as versions.
 
 Spark's overwrite first empties the target and then writes, so a job that fails half way would
-leave a view empty. ``publish_from_staging`` therefore computes into a staging folder of the run
-first; only a finished staging copy replaces the view, by a plain columnar copy.
+leave a view empty, and a reader could meet it half replaced. Each new state of a view is therefore
+written to a folder of its own inside the view's. It counts once its write has succeeded, which
+Spark marks with a ``_SUCCESS`` file; until then readers stay with the version before.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loglake.workspace import remove_own_dir
+from loglake.workspace import VERSION, remove_own_dir
+
+# Versions that this process has published, by view; the two newest stay for running readers.
+_published: dict[str, list[str]] = defaultdict(list)
 
 
-def overwrite_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the whole folder with ``df`` as Parquet (no partitioning unless asked)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def publish_version(df: DataFrame, path: str) -> str:
+    """Make ``df`` the current version of the view at ``path`` and return the version's folder."""
+    spark = df.sparkSession
+    folder = f"{path}/{VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    try:
+        df.write.parquet(folder)
+    except Exception:
+        remove_own_dir(spark, folder)
+        raise
+    own = _published[path]
+    own.append(folder)
+    while len(own) > 2:
+        remove_own_dir(spark, own.pop(0))
+    return folder
 
 
 def publish_from_staging(
@@ -25,12 +41,12 @@ def publish_from_staging(
     staged: str,
     targets: list[tuple[str, str | None, list[str]]],
 ) -> None:
-    """Copy parts of a finished staging folder over their target folders, then drop it.
+    """Publish parts of a finished staging folder as new versions of views, then drop it.
 
-    ``targets`` lists (target path, SQL filter on the staged rows or None, columns to keep).
+    ``targets`` lists (view path, SQL filter on the staged rows or None, columns to keep).
     """
     rows = spark.read.parquet(staged)
     for path, where, columns in targets:
         part = rows.where(where) if where else rows
-        overwrite_parquet(part.select(*columns), path)
+        publish_version(part.select(*columns), path)
     remove_own_dir(spark, staged)

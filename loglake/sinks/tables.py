@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglake.sinks.files import publish_version
+from loglake.workspace import VERSION
 
 
 def create_table_if_absent(
@@ -21,8 +25,19 @@ def create_table_if_absent(
 
 
 def overwrite_table(df: DataFrame, name: str) -> None:
-    """Replace all rows of a table, matching columns by position; the definition stays."""
-    df.write.insertInto(name, overwrite=True)
+    """Replace all rows of an unpartitioned Parquet table, matching columns by position.
+
+    The rows are written to a new folder beside the current one, and the table is pointed at it
+    once they are complete. A failed write leaves the table as it was, readers never see a half
+    replaced table, and ``df`` may itself read from the table.
+    """
+    spark = df.sparkSession
+    target = spark.table(name).schema
+    rows = df.toDF(*target.names)
+    rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    folder = publish_version(rows, location.split(f"/{VERSION}")[0])
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
 
 
 def overwrite_table_partitions(df: DataFrame, name: str) -> None:

@@ -19,7 +19,7 @@ from loglake.sources.topic import stream_message_archive
 from loglake.sources.views import read_view
 from loglake.spec import REPORT
 from loglake.streaming import counts, records
-from loglake.streaming.serving_loop import start_report_refresh_loop
+from loglake.streaming.serving_loop import RefreshGate, start_report_refresh_loop
 from loglake.streaming.sinks import read_last_batch, read_latest_values, start_changelog
 from loglake.streaming.speed import start_speed_view
 from loglake.streaming.state import start_with_state_partitions
@@ -59,7 +59,7 @@ def run_stream_complete_counts(spark: SparkSession, root: str) -> DataFrame:
         counts.complete_counts(archived_records(spark, root)), f"{run}/counts",
         f"{run}/checkpoint", "complete", TO_END,
     )).awaitTermination()
-    return read_last_batch(spark, f"{run}/counts")
+    return read_last_batch(spark, f"{run}/counts", "time_stamp STRING, app_id STRING, count BIGINT")
 
 
 def run_stream_daily_counts_update(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,8 @@ def run_stream_daily_counts_update(spark: SparkSession, root: str) -> DataFrame:
         counts.daily_counts(archived_records(spark, root)), f"{run}/changes",
         f"{run}/checkpoint", "update", TO_END,
     )).awaitTermination()
-    return read_latest_values(spark, f"{run}/changes", ["time_stamp", "app_id"])
+    return read_latest_values(spark, f"{run}/changes", ["time_stamp", "app_id"],
+                              "time_stamp STRING, app_id STRING, count BIGINT")
 
 
 def run_stream_hourly_sms_mt_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +78,8 @@ def run_stream_hourly_sms_mt_windows(spark: SparkSession, root: str) -> DataFram
         counts.hourly_sms_mt_windows(archived_records(spark, root)), f"{run}/changes",
         f"{run}/checkpoint", "update", TO_END,
     )).awaitTermination()
-    latest = read_latest_values(spark, f"{run}/changes", ["window_start", "app_id"])
+    latest = read_latest_values(spark, f"{run}/changes", ["window_start", "app_id"],
+                                "window_start TIMESTAMP, window_end TIMESTAMP, app_id STRING, count BIGINT")
     return latest.select("window_start", "window_end", "app_id", "count")
 
 
@@ -87,7 +89,8 @@ def run_stream_operator_revenue_hourly(spark: SparkSession, root: str) -> DataFr
         counts.hourly_operator_revenue(archived_records(spark, root)), f"{run}/changes",
         f"{run}/checkpoint", "update", TO_END,
     )).awaitTermination()
-    return read_latest_values(spark, f"{run}/changes", ["window_start", "operator_name"])
+    return read_latest_values(spark, f"{run}/changes", ["window_start", "operator_name"],
+                              "window_start TIMESTAMP, operator_name STRING, n BIGINT, revenue DECIMAL(38,2)")
 
 
 def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame:
@@ -120,26 +123,27 @@ def run_stream_console_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_serving_report_refresh_loop(
-    spark: SparkSession, root: str, period: str = "10 seconds", timeout_s: float = 600
+    spark: SparkSession, root: str, period: str = "10 seconds"
 ) -> DataFrame:
     """Both layers run to completion, the refresh loop publishes, and the table is returned after
-    the first refresh that started once both views were complete."""
+    the first successful refresh, however long that takes, once no other one is running."""
     run = new_run_dir(spark, "serving-loop")
     batch_view, speed_view = build_views(spark, root, run)
     table = table_name_for_run(run, "report")
     publish_report(spark, table_of(spark, root, PUBLISHED_REPORT), table, f"{run}/report")
     outcomes: list = []
+    gate = RefreshGate()
     q = start_report_refresh_loop(
         spark, batch_view, speed_view, table, f"{run}/loop_checkpoint", period=period,
-        outcomes=outcomes,
+        outcomes=outcomes, gate=gate,
     )
-    deadline = time.monotonic() + timeout_s
     try:
         while not any(ok for _, ok in outcomes):
-            if time.monotonic() > deadline or q.exception() is not None:
-                raise RuntimeError(f"no successful refresh: {outcomes}, {q.exception()}")
+            if not q.isActive:
+                raise RuntimeError(f"the refresh loop ended: {outcomes}, {q.exception()}")
             time.sleep(0.5)
     finally:
+        gate.close()
         q.stop()
     return spark.table(table)
 

@@ -1,5 +1,5 @@
-"""Record-level stream jobs: payload quarantine, de-duplication by transaction, late records and a
-console preview."""
+"""Record-level stream jobs: payload quarantine, de-duplication by transaction, and a console
+preview."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ from loglake.functions import field_at, field_of, has_fields, is_transaction_id,
 from loglake.operators.parse import TOKENS, payload_problem, select_layout, speed_report_rows
 from loglake.spec import MIN_REPORT_FIELDS, REPORT, position_of
 from loglake.streaming.sinks import write_batch_partition
-from loglake.workspace import path_exists
-
-WATERMARK_DELAY_US = 1_000_000
 
 
 def quarantined_payloads(records: DataFrame) -> DataFrame:
@@ -105,71 +102,3 @@ def start_console_preview(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
-
-
-def start_watermark_late_audit(
-    spark: SparkSession,
-    records: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    delay_us: int = WATERMARK_DELAY_US,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Record, trigger by trigger, which records a watermark of ``delay_us`` drops as late.
-
-    Spark keeps two watermarks per micro-batch: the one that evicts state is the greatest record
-    time of all earlier micro-batches minus the delay; the one that drops late input lags one
-    micro-batch further (the eviction watermark of the previous micro-batch), so chained
-    stateful operators see consistent input. A record at or below that late-input watermark is
-    dropped. The audit applies the same rule, assuming every trigger carries records, as on a
-    busy topic (Spark may run extra empty micro-batches on an idle one). The greatest record
-    time of each micro-batch is kept beside the output, so a replayed micro-batch sees the same
-    watermark. Output rows: topic, partition, offset, timestamp, watermark, lag_us, batch_id,
-    where lag_us is how far the record lies below the watermark plus the delay.
-    """
-    state_path = f"{out_path}/_max_time"
-    # Greatest record time per recent micro-batch, plus one value for all older ones, so the
-    # driver holds a few numbers however long the stream runs.
-    recent: dict[int, int | None] = {}
-    older: dict[str, int | None] = {"upto": -1, "max": None}
-
-    def greatest_before(batch_id: int) -> int | None:
-        """Greatest record time of micro-batches before ``batch_id``: from memory, or from the
-        stored maxima after a restart (or a replay of an older micro-batch)."""
-        missing = any(b not in recent for b in range(older["upto"] + 1, batch_id))
-        if (missing or batch_id <= older["upto"]) and path_exists(spark, state_path):
-            stored = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-            return stored.agg(F.max("max_us")).first()[0]
-        known = [v for b, v in recent.items() if b < batch_id and v is not None]
-        if older["max"] is not None:
-            known.append(older["max"])
-        return max(known) if known else None
-
-    def remember(batch_id: int, value: int | None) -> None:
-        recent[batch_id] = value
-        for b in [b for b in recent if b < batch_id - 2]:
-            v = recent.pop(b)
-            if v is not None:
-                older["max"] = v if older["max"] is None else max(older["max"], v)
-            older["upto"] = max(older["upto"], b)
-
-    def audit(batch: DataFrame, batch_id: int) -> None:
-        earlier = greatest_before(batch_id - 1)
-        batch = batch.select("topic", "partition", "offset", "timestamp")
-        if earlier is not None:
-            prev_us = F.lit(int(earlier)).cast("bigint")
-            late = batch.select(
-                "topic", "partition", "offset", "timestamp",
-                F.timestamp_micros(prev_us - F.lit(delay_us)).alias("watermark"),
-                (prev_us - F.unix_micros("timestamp")).alias("lag_us"),
-            ).where(F.col("lag_us") >= F.lit(delay_us))
-            write_batch_partition(late, batch_id, f"{out_path}/late")
-        this_max = batch.agg(F.max(F.unix_micros("timestamp")).alias("max_us"))
-        write_batch_partition(this_max, batch_id, state_path)
-        stored = spark.read.parquet(f"{state_path}/batch_id={batch_id}").first()
-        remember(batch_id, stored["max_us"] if stored else None)
-
-    writer = records.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()

@@ -15,34 +15,33 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per task slot of the cluster (the session's shuffle partitions when
-    the session cannot see the cluster, as on Spark Connect)."""
-    if hasattr(spark, "_jsparkSession"):
-        return max(1, spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Enough for some hundred million keys; streams over more of them are started with more.
+STATE_PARTITIONS = 16
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
-    """Use ``n`` shuffle partitions for queries started inside the block, then restore."""
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Use ``values`` for queries started inside the block, then restore the session's own."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_with_state_partitions(
-    spark: SparkSession, start: Callable[[], StreamingQuery], n: int | None = None
+    spark: SparkSession, start: Callable[[], StreamingQuery], n: int = STATE_PARTITIONS
 ) -> StreamingQuery:
-    """Start a stateful query with ``n`` state partitions (by default one per task slot).
+    """Start a stateful query with ``n`` state partitions, kept in RocksDB, whose state may exceed
+    an executor's memory.
 
-    The session is cloned when a query starts, so the setting holds for that query only. A query
+    The session is cloned when a query starts, so the settings hold for that query only. A query
     restarted from its checkpoint keeps the count it was first started with.
     """
-    with shuffle_partitions(spark, n or default_state_partitions(spark)):
+    with settings(spark, {SHUFFLE_PARTITIONS: str(n), STATE_STORE: ROCKSDB}):
         return start()

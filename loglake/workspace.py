@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
+# Name prefix of the folders that hold a view's versions; the names sort by time of writing.
+VERSION = "version-"
+
+
 def _has_jvm(spark: SparkSession) -> bool:
     """Whether the session is a classic one with a JVM behind it (not Spark Connect)."""
     return hasattr(spark, "_jsparkSession")
@@ -61,6 +65,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version inside a view's folder; the folder itself when it holds none but
+    exists, as for views that streams append to; None when nothing has been published."""
+    if not _has_jvm(spark) or not path_exists(spark, path):
+        return path if path_exists(spark, path) else None
+    jpath, fs = _fs(spark, path)
+    names = sorted(f.getPath().getName() for f in fs.listStatus(jpath))
+    versions = [f"{path}/{n}" for n in names if n.startswith(VERSION)]
+    complete = [v for v in versions if path_exists(spark, f"{v}/_SUCCESS")]
+    return complete[-1] if complete else None if versions else path
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this run created (never call it on a caller's path)."""
     if not _has_jvm(spark):

@@ -6,6 +6,7 @@ import os
 
 from loglake.cli import main
 from loglake.sources.views import read_view
+from loglake.workspace import current_version
 
 
 def _line(app: str, time_stamp: str = "2024-01-02 03:04:05") -> str:
@@ -36,7 +37,7 @@ def test_batch_view_command_strict_and_quarantine(spark, scratch):
 
     assert main(["batch-view", "--input", landing, "--view", view, "--quarantine", quarantine]) == 0
     assert len(read_view(spark, view).collect()) == 2
-    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
+    reasons = sorted(r.reason for r in spark.read.parquet(current_version(spark, quarantine)).collect())
     assert reasons == ["short_line", "short_time_stamp"]
 
 

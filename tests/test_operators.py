@@ -276,7 +276,7 @@ def test_complete_mode_changelog_keeps_two_tables(spark, scratch):
                     {"availableNow": True}).awaitTermination()
     kept = sorted(d for d in os.listdir(out) if d.startswith("batch_id="))
     assert len(kept) == 2, kept
-    assert [tuple(r) for r in read_last_batch(spark, out).collect()] == [("2024-01-02", "A", 10)]
+    assert [tuple(r) for r in read_last_batch(spark, out, "time_stamp STRING, app_id STRING, count BIGINT").collect()] == [("2024-01-02", "A", 10)]
 
 
 def test_console_sink_takes_every_new_row(spark, scratch):
