@@ -3,7 +3,7 @@
 A line's key is the line without white space at its ends and with ASCII letters in lower case. Keys
 of some length that occur in several documents are boilerplate: they stay in the document with the
 largest doc_id and go from all others. Keys travel as two independent 64-bit hashes, and a document
-gets back the positions of its dropped lines, so no line's text is ever shuffled.
+gets back the positions of its dropped lines, so no line's text is shuffled by key.
 
 A null text is one empty line. Rows that share a doc_id count as one document; rows without a
 doc_id are not counted and lose nothing. Repeated rows each keep the same lines.
@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm.storage import stored
+from loglake.llm.storage import sent_whole_if_small, stored_small
 from loglake.plans.inputs import table_of
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -37,13 +37,14 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     keyed = exploded.select("doc_id", "text_hash", "place", F.btrim("line", F.lit(WHITE)).alias("key")) \
         .where((F.length("key") >= min_chars) & F.col("doc_id").isNotNull()) \
         .withColumn("key", F.translate("key", ascii_uppercase, ascii_lowercase))
-    lines = stored(keyed.select("doc_id", "text_hash", "place", F.xxhash64("key").alias("h1"),
+    lines = stored_small(keyed.select("doc_id", "text_hash", "place", F.xxhash64("key").alias("h1"),
                                 F.xxhash64(F.lit(1), "key").alias("h2")), "lines")
     shared = lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")) \
         .where(F.col("n") >= min_documents)
     dropped = lines.join(shared, ["h1", "h2"]).where("doc_id <> keeper") \
         .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("dropped")) \
         .withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"})
+    dropped = sent_whole_if_small(stored_small(dropped, "lines"), F.size("dropped") + 2)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
         dropped, (F.col("doc.doc_id") == F.col("of_id")) & (F.xxhash64("doc.text") == F.col("of_text")), "left")
     split = rows.select("doc", "dropped", _lines(F.col("doc.text")).alias("lines"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.llm.components import connected_components
-from loglake.llm.storage import stored
+from loglake.llm.storage import sent_whole_if_small, stored_small
 from loglake.plans.inputs import table_of
 
 BITS = 64
@@ -125,8 +125,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     def prints_of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    printed = stored(docs.select("doc_id", prints_of("text").alias("print")), "fingerprints")
-    distinct = stored(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    printed = stored_small(docs.select("doc_id", prints_of("text").alias("print")), "fingerprints")
+    distinct = stored_small(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(similar_fingerprints(distinct.select("print"), max_distance))
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
@@ -145,6 +145,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """The documents without near duplicates, and of each group of them the one with the smallest
     doc_id. Rows without a doc_id go if their group has one with an id, else they stay."""
     found = near_duplicates(docs)
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_gone")).distinct()
+    gone = stored_small(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("_gone")).distinct(), "duplicates")
+    gone = sent_whole_if_small(gone, F.lit(1))
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
