@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglake.llm.pieces import Memory, as_bytes, default_tokenizer, read_local, tokenizer_of
 from loglake.plans.inputs import table_of
@@ -28,6 +30,8 @@ BLOCK_CHARS = 4096
 #: Tokens that must agree at each end of a window.
 AGREE = 4
 STRETCH, INSIDE, END = 0, 1, 2
+#: Documents whose results leave a task together, and words it remembers; both bound its memory.
+SLICE_ROWS, WORDS = 512, 500_000
 
 
 class Bpe:
@@ -44,7 +48,7 @@ class Bpe:
         self.at_end = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0,
                                  end_of_word_suffix=self.suffix) if self.suffix else self.inside
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.words = Memory(lambda piece: as_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids))
+        self.words = Memory(lambda piece: as_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids), WORDS)
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
@@ -119,18 +123,18 @@ def bpe_of(definition: str) -> Bpe:
     return Bpe(definition)
 
 
-def _both(ids: list[bytes], decode: Callable[[bytes], str]) -> pd.DataFrame:
-    return pd.DataFrame({"ids": ids, "decoded": [decode(i) for i in ids]})
-
-
 def encode_and_decode(docs: DataFrame, definition: str, unsplit: int = UNSPLIT_CHARS) -> DataFrame:
     """``doc`` (each row of ``docs`` as a struct, so any column names are fine), the ``ids`` of its
     ``text`` as bytes, and the text ``decoded`` from them."""
 
-    @F.pandas_udf("ids binary, decoded string")
-    def whole(texts: pd.Series) -> pd.DataFrame:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = bpe_of(definition)
-        return _both([bpe.encode(text) for text in texts], bpe.decode)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                part = batch.column(0).slice(start, SLICE_ROWS)
+                ids = [bpe.encode(text or "") for text in part.field(place).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part, pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["doc", "ids", "decoded"])
 
     @F.pandas_udf("array<struct<kind: int, text: string>>")
     def cut(texts: pd.Series) -> pd.Series:
@@ -145,18 +149,21 @@ def encode_and_decode(docs: DataFrame, definition: str, unsplit: int = UNSPLIT_C
     @F.pandas_udf("ids binary, decoded string")
     def joined(parts: pd.Series) -> pd.DataFrame:
         bpe = bpe_of(definition)
-        return _both([bpe.concatenate([(p["kind"], p["ids"]) for p in row]) for row in parts], bpe.decode)
+        ids = [bpe.concatenate([(p["kind"], p["ids"]) for p in row]) for row in parts]
+        return pd.DataFrame({"ids": ids, "decoded": map(bpe.decode, ids)})
 
     text = F.coalesce("doc.text", F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).withColumn(
         "unsplit", (F.length(text) >= unsplit) & text.rlike(f"[^ ]{{{unsplit}}}"))
-    usual = rows.where(~F.col("unsplit")).select("doc", whole(text).alias("r"))
+    schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    place = docs.columns.index("text")
+    usual = rows.where(~F.col("unsplit")).select("doc").mapInArrow(whole, schema)
     blocks = rows.where("unsplit").select("doc", F.monotonically_increasing_id().alias("row"), text.alias("text"))
     parts = blocks.select("row", F.posexplode(cut("text")).alias("place", "part")).repartition("row", "place") \
         .select("row", "place", "part.kind", encoded("part.kind", "part.text").alias("ids"))
     gathered = parts.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "ids"))).alias("parts"))
     long = blocks.select("row", "doc").join(gathered.select("row", joined("parts").alias("r")), "row")
-    return usual.unionByName(long.select("doc", "r")).select("doc", "r.ids", "r.decoded")
+    return usual.unionByName(long.select("doc", "r.ids", "r.decoded"))
 
 
 def run_bpe(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
