@@ -41,6 +41,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                                 F.xxhash64(F.lit(1), "key").alias("h2")), "lines")
     shared = lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")) \
         .where(F.col("n") >= min_documents)
+    # Stored, so that a very common line's rows can be split in the join below.
+    shared = sent_whole_if_small(stored_small(shared, "lines"), F.lit(4))
     dropped = lines.join(shared, ["h1", "h2"]).where("doc_id <> keeper") \
         .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("dropped")) \
         .withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"})
