@@ -147,19 +147,22 @@ def _with_watermark_lag(messages: DataFrame, block_size: int) -> DataFrame:
 def topic_partition_audit(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Per topic partition: records, offset range and gaps, unusable payloads (NULL, invalid
     UTF-8, short), and how far record times run behind a one-second watermark of the partition."""
-    text = payload_text("value")
     valid = is_valid_utf8("value")
-    df = _with_watermark_lag(
-        messages.select("topic", "partition", "offset", "timestamp", "value"), block_size
+    # Payloads become three flags before the records are sorted by offset.
+    flags = messages.select(
+        "topic", "partition", "offset", "timestamp",
+        F.col("value").isNull().alias("is_null"), (~valid).alias("bad_utf8"),
+        (valid & ~has_fields(payload_text("value"), MIN_REPORT_FIELDS)).alias("is_short"),
     )
+    df = _with_watermark_lag(flags, block_size)
     return df.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("n_gaps"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
-        F.count(F.when(~valid, 1)).alias("n_bad_utf8"),
-        F.count(F.when(valid & ~has_fields(text, MIN_REPORT_FIELDS), 1)).alias("n_short"),
+        F.count(F.when(F.col("is_null"), 1)).alias("n_null"),
+        F.count(F.when(F.col("bad_utf8"), 1)).alias("n_bad_utf8"),
+        F.count(F.when(F.col("is_short"), 1)).alias("n_short"),
         F.count(F.when(F.col("lag_us") > WATERMARK_MICROS, 1)).alias("n_late"),
         F.coalesce(F.max(F.when(F.col("lag_us") > 0, F.col("lag_us"))), F.lit(0))
         .cast("bigint").alias("max_lag"),
@@ -168,13 +171,14 @@ def topic_partition_audit(messages: DataFrame, block_size: int = DEFAULT_BLOCK)
 
 def late_messages(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Records behind a one-second watermark of their partition, for batch reprocessing."""
-    df = _with_watermark_lag(messages, block_size).where(F.col("lag_us") > WATERMARK_MICROS)
     stamp = field_at(split_fields(payload_text("value")), position_of("time_stamp"))
+    days = messages.select("topic", "partition", "offset", "timestamp", day_prefix(stamp).alias("time_stamp"))
+    df = _with_watermark_lag(days, block_size).where(F.col("lag_us") > WATERMARK_MICROS)
     return df.select(
         "topic", "partition", "offset", "timestamp",
         (F.col("prev_max") - F.expr("INTERVAL 1 SECOND")).alias("watermark"),
         F.col("lag_us").cast("bigint").alias("lag_us"),
-        day_prefix(stamp).alias("time_stamp"),
+        "time_stamp",
     )
 
 

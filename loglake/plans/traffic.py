@@ -226,13 +226,15 @@ def approx_subscribers_by_app_day(lines: DataFrame, messages: DataFrame) -> Data
     merges across tasks, so a hot application costs no more than any other group.
     """
     ok = _has_at_least(MIN_REPORT_FIELDS)
-    rows = layer_texts(lines, messages)
     msisdn = _f("msisdn")
-    subscriber = F.when(ok & (msisdn != F.lit("")), msisdn)
-    grouped = rows.groupBy(_day().alias("day"), _f("app_id").alias("app_id")).agg(
-        F.count(F.when(ok, 1)).alias("n_rows"),
-        F.hll_sketch_agg(subscriber, SUBSCRIBER_SKETCH_LG_K).alias("_sketch"),
-        F.count(subscriber).alias("_n_subscriber_rows"),
+    rows = layer_texts(lines, messages).select(
+        _day().alias("day"), _f("app_id").alias("app_id"), ok.alias("ok"),
+        F.when(ok & (msisdn != F.lit("")), msisdn).alias("subscriber"),
+    )
+    grouped = rows.groupBy("day", "app_id").agg(
+        F.count(F.when(F.col("ok"), 1)).alias("n_rows"),
+        F.hll_sketch_agg("subscriber", SUBSCRIBER_SKETCH_LG_K).alias("_sketch"),
+        F.count("subscriber").alias("_n_subscriber_rows"),
     ).where(F.col("n_rows") > 0)
     estimate = F.when(F.col("_n_subscriber_rows") == 0, F.lit(0)).otherwise(
         F.hll_sketch_estimate("_sketch")
@@ -242,12 +244,11 @@ def approx_subscribers_by_app_day(lines: DataFrame, messages: DataFrame) -> Data
 
 def time_stamp_formats(lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Shapes of the event time field per layer: digits as '9', every other character kept."""
-    rows = layer_texts(lines, messages)
-    stamp = _f("time_stamp")
-    shape = F.translate(stamp, "0123456789", "9999999999")
-    return rows.groupBy("layer", shape.alias("shape")).agg(
+    stamps = layer_texts(lines, messages).select("layer", _f("time_stamp").alias("stamp"))
+    shaped = stamps.select("layer", F.translate("stamp", "0123456789", "9999999999").alias("shape"), "stamp")
+    return shaped.groupBy("layer", "shape").agg(
         F.count(F.lit(1)).alias("n"),
-        F.min(stamp).alias("example"),
+        F.min("stamp").alias("example"),
     )
 
 

@@ -226,10 +226,10 @@ def layer_overlap_by_day(lines: DataFrame, messages: DataFrame) -> DataFrame:
     occ = occ_lines.unionByName(occ_msgs)
     occ = occ.where(
         has_fields("text", MIN_REPORT_FIELDS) & is_transaction_id(field_of("text", position_of("id")))
-    ).withColumn(TOKENS, split_fields("text"))
-    ident = _f("id")
-    per_id = occ.groupBy(ident.alias("id")).agg(
-        F.min(_day()).alias("day"),
+    ).select("from_files", split_fields("text", position_of("time_stamp")).alias(TOKENS)) \
+        .select(_f("id").alias("id"), _day().alias("day"), "from_files")
+    per_id = occ.groupBy("id").agg(
+        F.min("day").alias("day"),
         F.count(F.lit(1)).alias("occurrences"),
         F.max("from_files").alias("in_files"),
         F.max(~F.col("from_files")).alias("in_topic"),
