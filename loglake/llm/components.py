@@ -22,7 +22,8 @@ def _to_smallest(links: DataFrame, upward: bool) -> DataFrame:
     else:
         hung = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b")))
-    return hung.where("a > b").distinct()
+    # Repeated links change nothing in the second contraction, so only its own are merged.
+    return hung.where("a > b") if upward else hung.where("a > b").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
