@@ -27,13 +27,16 @@ from loglake.plans.traffic import sms_mt_lines
 from loglake.sources.files import read_landed_lines, stream_landed_lines
 from loglake.sources.topic import subscribe_topic
 from loglake.sources.views import read_view
-from loglake.spec import SMS_MT_PREDICATE, SUMMARY_INPUT, SUMMARY_KEYS
+from loglake.spec import REPORT, SMS_MT_PREDICATE, SUMMARY_INPUT, SUMMARY_KEYS
 from loglake.streaming.serving_loop import start_report_refresh_loop
 from loglake.streaming.speed import start_speed_view, start_spool_view
 
 log = logging.getLogger("loglake")
 
 
+LAYOUTS = {"report": REPORT, "summary": SUMMARY_INPUT}
+
+
 def _trigger(seconds: float | None) -> dict | None:
     return {"processingTime": f"{seconds} seconds"} if seconds else None
 
@@ -53,13 +56,15 @@ def batch_view(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def speed_view(spark: SparkSession, args: argparse.Namespace) -> int:
     records = subscribe_topic(spark, args.bootstrap_servers, args.topics, args.starting_offsets)
-    start_speed_view(records, args.view, args.checkpoint, _trigger(args.trigger_seconds)).awaitTermination()
+    start_speed_view(records, args.view, args.checkpoint, _trigger(args.trigger_seconds),
+                     LAYOUTS[args.layout]).awaitTermination()
     return 0
 
 
 def spool_view(spark: SparkSession, args: argparse.Namespace) -> int:
     lines = stream_landed_lines(spark, args.spool, args.max_files_per_trigger)
-    start_spool_view(lines, args.view, args.checkpoint, _trigger(args.trigger_seconds)).awaitTermination()
+    start_spool_view(lines, args.view, args.checkpoint, _trigger(args.trigger_seconds),
+                     LAYOUTS[args.layout]).awaitTermination()
     return 0
 
 
@@ -135,6 +140,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--view", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger-seconds", type=float)
+    s.add_argument("--layout", choices=LAYOUTS, default="report", help="columns of the view; summary feeds summary")
     s.set_defaults(run=speed_view)
 
     f = sub.add_parser("spool-view", help="spool folder to the speed view")
@@ -143,6 +149,7 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--checkpoint", required=True)
     f.add_argument("--max-files-per-trigger", type=int)
     f.add_argument("--trigger-seconds", type=float)
+    f.add_argument("--layout", choices=LAYOUTS, default="report", help="columns of the view; summary feeds summary")
     f.set_defaults(run=spool_view)
 
     v = sub.add_parser("serve", help="refresh the report table from both views")

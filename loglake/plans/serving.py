@@ -8,22 +8,24 @@ Every publish is idempotent: running it twice on the same input leaves the same
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.operators.counts import sum_counts
+from loglake.operators.counts import count_by_keys, filter_predicate, sum_counts
 from loglake.operators.layers import merge_views
-from loglake.operators.parse import batch_report_rows, speed_report_rows
+from loglake.operators.parse import batch_report_rows, select_layout, speed_report_rows, with_tokens
 from loglake.plans import sql_fragments as _sql
 from loglake.plans.batch import build_batch_view_quarantine
 from loglake.plans.inputs import PUBLISHED_REPORT, PUBLISHED_SUMMARY, lines_of, messages_of, table_of
 from loglake.plans.traffic import sms_mt_daily_counts
+from loglake.sinks.files import publish_version
 from loglake.sinks.tables import create_table_if_absent, overwrite_table, overwrite_table_partitions
 from loglake.sources.tables import table_stream_path
 from loglake.sources.topic import stream_message_archive
 from loglake.sources.views import read_view
-from loglake.spec import REPORT, SUMMARY_KEYS
+from loglake.spec import REPORT, SUMMARY_INPUT, SUMMARY_KEYS
 from loglake.streaming.speed import start_speed_view
 from loglake.workspace import new_run_dir
 
@@ -124,6 +126,17 @@ def upsert_daily_summary(spark: SparkSession, fresh: DataFrame, table: str, loca
     overwrite_table(merge_summary_counts(fresh, spark.table(table)), table)
 
 
+def publish_chosen_summary(
+    spark: SparkSession, batch_view: str, speed_view: str, table: str, condition: str, keys: Sequence[str],
+    location: str | None = None,
+) -> None:
+    """Count the rows of both stored summary-layout views that meet a SQL ``condition``, per
+    combination of ``keys``, and make the counts the whole of ``table``."""
+    rows = merge_views(read_view(spark, batch_view, SUMMARY_INPUT), read_view(spark, speed_view, SUMMARY_INPUT))
+    create_table_if_absent(spark, table, ", ".join([*(f"`{key}` STRING" for key in keys), "count BIGINT"]), location)
+    overwrite_table(count_by_keys(filter_predicate(rows, condition), keys), table)
+
+
 def reconcile_report_by_day(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per day: rows published, rows a refresh would publish, their difference, and whether the
     two multisets of rows are equal. NULL days and NULL columns group together.
@@ -175,6 +188,24 @@ def run_serving_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table)
 
 
+def run_summary_by_chosen_query(
+    spark: SparkSession, root: str, condition: str = "channel_type = 'subscription'",
+    keys: Sequence[str] = ("time_stamp", "app_id", "travel_direction"),
+) -> DataFrame:
+    """Both layers stored in the summary layout, every line and record a row, then counted for the
+    caller's condition and keys; by default subscription traffic per day, application and direction."""
+    run = new_run_dir(spark, "summary")
+    batch_view, speed_view = f"{run}/batch_view", f"{run}/speed_view"
+    lines = with_tokens(lines_of(spark, root), upto=SUMMARY_INPUT.max_position)
+    publish_version(select_layout(lines, SUMMARY_INPUT), batch_view)
+    records = stream_message_archive(spark, table_stream_path(root, "sdp_messages"))
+    start_speed_view(records, speed_view, f"{run}/speed_checkpoint", {"availableNow": True}, SUMMARY_INPUT) \
+        .awaitTermination()
+    table = table_name_for_run(run, "summary")
+    publish_chosen_summary(spark, batch_view, speed_view, table, condition, keys, f"{run}/summary")
+    return spark.table(table)
+
+
 def run_report_with_layer_cutoff(spark: SparkSession, root: str, cutoff_day: str = "2026-03-20") -> DataFrame:
     run = new_run_dir(spark, "serving")
     lines, messages = lines_of(spark, root), messages_of(spark, root)
@@ -279,3 +310,8 @@ FROM fresh f FULL OUTER JOIN old o ON f.time_stamp = o.time_stamp AND f.app_id =
 """
 
 SCAN_REPORT_TABLE_SQL = "SELECT * FROM published_report"
+
+SUMMARY_BY_CHOSEN_QUERY_SQL = f"""
+SELECT substr(t[2], 1, 10) AS time_stamp, t[5] AS app_id, t[16] AS travel_direction, count(*) AS count
+FROM {_sql.LAYER_TEXTS} WHERE t[10] = 'subscription' GROUP BY 1, 2, 3
+"""

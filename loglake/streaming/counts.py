@@ -7,6 +7,8 @@ and sink differ:
   watermark; a group is emitted once the watermark passes it, later rows for it are dropped.
 * ``complete_counts`` (complete): the same groups, the whole table at every trigger.
 * ``daily_counts`` (update): running counts per day and application, changed groups each trigger.
+* ``chosen_counts`` (update): running counts for any condition and grouping fields.
+* ``operator_windows`` (update): failures per operator in overlapping windows, for alerts.
 * ``hourly_sms_mt_windows`` / ``hourly_operator_revenue`` (update): one-hour record-time windows.
 
 Aggregation state is partitioned by the group keys across the shuffle partitions; for large
@@ -15,17 +17,22 @@ state use the RocksDB state store provider.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions import day_prefix, field_at, has_fields, money, payload_text, split_fields
-from loglake.operators.counts import is_sms_mt
-from loglake.operators.parse import TOKENS
+from loglake.operators.counts import count_by_keys, filter_predicate, is_sms_mt
+from loglake.operators.parse import TOKENS, parse_records
 from loglake.spec import MIN_REPORT_FIELDS, position_of
 
 # The watermark delay of the speed layer's arrival counts.
 ARRIVAL_WATERMARK = "1 second"
 HOUR = "1 hour"
+# How often a window of the failure alerts starts, and what makes an alert.
+ALERT_STEP = "15 minutes"
+ALERT_RECORDS, ALERT_SHARE = 5, 0.2
 
 
 def _texts(records: DataFrame) -> DataFrame:
@@ -77,6 +84,31 @@ def daily_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def chosen_counts(records: DataFrame, condition: str, keys: Sequence[str]) -> DataFrame:
+    """Running counts of the records that meet a SQL ``condition`` on the named log fields, per
+    combination of ``keys``. ``time_stamp`` is the event's day; no record is dropped as late."""
+    rows = parse_records(records).withColumn("time_stamp", day_prefix("time_stamp"))
+    return count_by_keys(filter_predicate(rows, condition), keys)
+
+
+def operator_windows(records: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Records and failed ones per mobile operator in one-hour windows of record time that start
+    every quarter of an hour. Records with fewer than 50 fields are left out."""
+    src = records if watermark is None else records.withWatermark("timestamp", watermark)
+    rows = _parsed(_texts(src).where(has_fields("text", MIN_REPORT_FIELDS))).select(
+        "timestamp", _f("operator_name").alias("operator_name"), (_f("response_code") != F.lit("S1000")).alias("failed"))
+    win = F.window("timestamp", HOUR, ALERT_STEP)
+    return rows.groupBy(win.alias("w"), "operator_name").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("n_failed"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "operator_name", "n", "n_failed")
+
+
+def failure_alerts(windows: DataFrame, least: int = ALERT_RECORDS, share: float = ALERT_SHARE) -> DataFrame:
+    """The windows of ``operator_windows`` with at least ``least`` records and that share failed."""
+    return windows.withColumn("failed_share", F.col("n_failed") / F.col("n")) \
+        .where((F.col("n") >= least) & (F.col("failed_share") >= share))
+
+
 def hourly_sms_mt_windows(records: DataFrame, watermark: str | None = None) -> DataFrame:
     """SMS MT counts per application in one-hour windows of record time.
 

@@ -8,6 +8,7 @@ state and sink behave as in production, and returns what the job's sink holds af
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +94,35 @@ def run_stream_operator_revenue_hourly(spark: SparkSession, root: str) -> DataFr
                               "window_start TIMESTAMP, operator_name STRING, n BIGINT, revenue DECIMAL(38,2)")
 
 
+def run_stream_counts_by_chosen_query(
+    spark: SparkSession, root: str, condition: str = "channel_type = 'ussd' AND response_code <> 'S1000'",
+    keys: Sequence[str] = ("time_stamp", "operator_name"),
+) -> DataFrame:
+    """Running counts for the caller's condition and grouping fields; by default failed USSD
+    transactions per day and mobile operator."""
+    run = new_run_dir(spark, "chosen-counts")
+    start_with_state_partitions(spark, lambda: start_changelog(
+        counts.chosen_counts(archived_records(spark, root), condition, keys), f"{run}/changes",
+        f"{run}/checkpoint", "update", TO_END,
+    )).awaitTermination()
+    columns = ", ".join([*(f"`{key}` STRING" for key in keys), "count BIGINT"])
+    return read_latest_values(spark, f"{run}/changes", keys, columns)
+
+
+def run_stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Operators and hours with a high share of failures, judged on all records of each window."""
+    run = new_run_dir(spark, "failure-alerts")
+    start_with_state_partitions(spark, lambda: start_changelog(
+        counts.operator_windows(archived_records(spark, root)), f"{run}/changes",
+        f"{run}/checkpoint", "update", TO_END,
+    )).awaitTermination()
+    windows = read_latest_values(
+        spark, f"{run}/changes", ["window_start", "operator_name"],
+        "window_start TIMESTAMP, window_end TIMESTAMP, operator_name STRING, n BIGINT, n_failed BIGINT")
+    return counts.failure_alerts(windows).select(
+        "window_start", "window_end", "operator_name", "n", "n_failed", "failed_share")
+
+
 def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "dedup")
     start_with_state_partitions(spark, lambda: records.start_dedup_view(
@@ -189,6 +219,25 @@ WHERE len(t) >= 50
 GROUP BY 1, 2
 """
 
+CHOSEN_COUNTS_SQL = f"""
+SELECT substr(t[2], 1, 10) AS time_stamp, t[32] AS operator_name, count(*) AS count
+FROM (SELECT string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages)
+WHERE t[10] = 'ussd' AND t[27] <> 'S1000'
+GROUP BY 1, 2
+"""
+
+FAILURE_ALERTS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, operator_name, count(*) AS n,
+       count(*) FILTER (code <> 'S1000') AS n_failed, count(*) FILTER (code <> 'S1000') / count(*) AS failed_share
+FROM (
+  SELECT time_bucket(INTERVAL 15 MINUTE, "timestamp") - INTERVAL 15 MINUTE * unnest([0, 1, 2, 3]) AS window_start,
+         t[32] AS operator_name, t[27] AS code
+  FROM (SELECT "timestamp", string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages)
+  WHERE len(t) >= 50
+)
+GROUP BY 1, 2, 3 HAVING count(*) >= 5 AND 5 * count(*) FILTER (code <> 'S1000') >= count(*)
+"""
+
 PAYLOAD_QUARANTINE_SQL = f"""
 SELECT topic, "partition", "offset", "timestamp", reason, payload FROM (
   SELECT topic, "partition", "offset", "timestamp", {_sql.PAYLOAD_TEXT} AS payload,

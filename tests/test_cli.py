@@ -99,6 +99,24 @@ def test_spool_view_and_serve_commands(spark, scratch):
     assert code == 0
 
 
+def test_summary_counts_a_view_that_spool_view_wrote(spark, scratch):
+    """Made-up lines: one SMS to a subscriber streams in, the same has landed."""
+    from loglake.spec import SUMMARY_INPUT
+    from loglake.workspace import path_exists
+
+    fields = [f"f{i}" for i in range(1, 61)]
+    fields[1], fields[4], fields[9], fields[15] = "2026-03-01 10:00:00.000", "APP", "sms", "mt"
+    spool, speed, landing = f"{scratch}/spool", f"{scratch}/speed", f"{scratch}/landing"
+    _land(spool, "a.log", ["|".join(fields)])
+    _land(landing, "b.log", ["|".join(fields)])
+    assert _run_until(spark, ["spool-view", "--spool", spool, "--view", speed, "--layout", "summary",
+                              "--checkpoint", f"{scratch}/ckpt", "--trigger-seconds", "1"],
+                      lambda: path_exists(spark, speed) and read_view(spark, speed, SUMMARY_INPUT).count() == 1) == 0
+    assert main(["summary", "--input", landing, "--speed-summary-input", speed, "--table", "cli_summary",
+                 "--location", f"{scratch}/summary"]) == 0
+    assert [tuple(r) for r in spark.table("cli_summary").collect()] == [("2026-03-01", "APP", 2)]
+
+
 def test_reports_command_writes_every_report(spark, scratch):
     from tests.conftest import tables_dir
 

@@ -27,6 +27,9 @@ CASES = [
     (jobs.run_stream_complete_counts, jobs.COMPLETE_COUNTS_SQL),
     (jobs.run_stream_daily_counts_update, jobs.DAILY_COUNTS_SQL),
     (jobs.run_stream_hourly_sms_mt_windows, jobs.HOURLY_SMS_MT_WINDOWS_SQL),
+    (serving.run_summary_by_chosen_query, serving.SUMMARY_BY_CHOSEN_QUERY_SQL),
+    (jobs.run_stream_counts_by_chosen_query, jobs.CHOSEN_COUNTS_SQL),
+    (jobs.run_stream_failure_alerts, jobs.FAILURE_ALERTS_SQL),
     (jobs.run_stream_operator_revenue_hourly, jobs.OPERATOR_REVENUE_HOURLY_SQL),
     (jobs.run_payload_quarantine, jobs.PAYLOAD_QUARANTINE_SQL),
 ]
