@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from loglake.operators.parse import speed_report_rows
 from loglake.plans import batch, traffic, transactions
+from loglake.plans.inputs import messages_of
 from loglake.streaming import jobs
-from tests.conftest import duck_for, tables_dir
+from tests.conftest import duck_for, rows_as_multiset, tables_dir
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -97,3 +99,11 @@ def test_reports_from_stored_transactions_equal_direct_reports(spark, scratch):
         stored = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/reports/{name}").collect())
         direct = Counter(tuple(r) for r in getattr(transactions, f"run_{name}")(spark, folder).collect())
         assert stored == direct, name
+
+
+def test_console_preview_shows_twenty_rows_of_its_batch(spark):
+    """The small archive arrives as one micro-batch."""
+    folder = tables_dir("sf0.001")
+    shown = rows_as_multiset(jobs.run_stream_console_preview(spark, folder).collect())
+    assert sum(shown.values()) == 20
+    assert not shown - rows_as_multiset(speed_report_rows(messages_of(spark, folder)).collect())
