@@ -7,9 +7,13 @@ roles and texts get a backslash after their first character (one more if they ha
 A conversation is cut into windows of whole turns: prefix sums of the turns' tokens are divided into
 cells of the room that the budget leaves; turns inside a cell share a window, and a turn across a
 cell's edge has its own. Each later window repeats the conversation's leading system turn and the
-turns just before it, up to the history's budget. Only assistant texts that a window has as new
-turns are under its loss mask, so each counts once. A turn is never cut: a window is larger than the
-budget only if a single turn, or the system turn with one, is.
+turns just before it, up to the history's budget and the room left. Only assistant texts that a
+window has as new turns are under its loss mask, so each counts once. A turn is never cut: a window
+is larger than the budget only if a single turn, or the system turn with one, is.
+
+Budgets hold for the trainer's tokens. Without counts a turn is taken to have a token for each UTF-8
+byte, and one for the space that some tokenizers put before a text: no tokenizer makes more of a text
+that it does not lengthen first. Counts of the texts' tokens fill the windows better.
 
 Null texts and roles are empty. Rows are ordered by turn (nulls first), then role and text; repeated
 rows are repeated turns. Rows without a conv_id form one conversation. A conversation is a training
@@ -37,19 +41,23 @@ def unescaped(text: F.Column) -> F.Column:
     return F.regexp_replace(text, rf"([<\[])\\(?={CONTROL_TAILS})", "$1")
 
 
-def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY,
+                   counts: str | None = None) -> DataFrame:
     """Windows of ``conversations`` (conv_id, turn, role, text): conv_id, window (from 0), repeated
     (number of leading turns that are context only), text, and loss (spans of characters in it).
-    Budgets are in tokens, taken as four UTF-8 bytes each."""
+    Budgets are in tokens. ``counts`` names a column with the number of tokens of each turn's text; it
+    is used where the text is written as it is, and bytes elsewhere and for what is written around it."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
-        "conv_id", "turn", "role", "text",
+    counted = (F.col(counts) if counts else F.lit(None)).cast("long").alias("counted")
+    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"), counted).select(
+        "conv_id", "turn", "role", "text", "counted",
         F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit("\n")).alias("head"), escaped(F.col("text")).alias("body"))
+    body_tokens = F.coalesce(F.when(F.col("body") == F.col("text"), F.col("counted")), F.octet_length("body"))
     written = turns.select(
         "*", F.concat("head", "body", F.lit(CLOSE)).alias("written"),
-        F.ceil((F.octet_length("head") + F.octet_length("body") + len(CLOSE)) / 4).alias("tokens"),
+        (F.octet_length("head") + body_tokens + len(CLOSE) + 1).alias("tokens"),
         (F.length("head") + F.length("body") + len(CLOSE)).alias("chars"))
     summed = written.select(
         "conv_id", "role", "head", "body", "written", "tokens", "chars",
@@ -67,7 +75,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     opened = celled.select(
         "*", (~F.col("cell").eqNullSafe(F.lag("cell").over(by_place))).alias("opens"),
         F.greatest(F.min("place").over(recent), F.when(F.col("system") > 0, 2).otherwise(1)).alias("history_from"))
-    columns = ("place", "role", "head", "body", "written", "chars_to", "chars", "opens", "history_from", "system")
+    columns = ("place", "role", "head", "body", "written", "chars_to", "chars", "opens", "history_from", "system", "start", "tokens")
     whole = opened.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("turns"))
     openers = whole.select("conv_id", "turns", F.filter("turns", lambda t: t["opens"]).alias("openers"))
     ends = F.concat(F.transform(F.slice("openers", 2, F.size("openers")), lambda t: t["place"]),
@@ -76,7 +84,9 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     def window(opener: F.Column, end: F.Column) -> F.Column:
         first = opener["place"]
         lead = F.when((opener["system"] > 0) & (first > 1), F.slice("turns", 1, 1)).otherwise(F.slice("turns", 1, 0))
-        past = F.slice("turns", F.least(opener["history_from"], first), F.greatest(first - opener["history_from"], F.lit(0)))
+        recent_turns = F.slice("turns", F.least(opener["history_from"], first), F.greatest(first - opener["history_from"], F.lit(0)))
+        left = F.lit(budget) - opener["system"] - opener["tokens"]
+        past = F.filter(recent_turns, lambda t: t["start"] >= opener["start"] - left)
         context, fresh = F.concat(lead, past), F.slice("turns", first, end - first)
         before = F.aggregate(context, F.lit(0).cast("long"), lambda n, t: n + t["chars"])
         offset = before - (opener["chars_to"] - opener["chars"])

@@ -206,6 +206,25 @@ def test_chat_windows_read_back(spark):
     assert chat.conversation_digests(table.where("false")).count() == 0
 
 
+def test_chat_windows_hold_their_budget_in_tokens(spark):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    # Made-up chat turns with many tokens for their length.
+    pick, path = random.Random(6), default_tokenizer("piece_bpe_32k.model")
+    turns = [(100 * conv_id + i, conv_id, i, ("user", "assistant")[i % 2], "So 7 x 9? " * pick.randint(1, 45))
+             for conv_id in range(4) for i in range(30)]
+    table = spark.createDataFrame(turns, "doc_id long, conv_id long, turn int, role string, text string")
+    with open(path, "rb") as file:
+        counted = table.join(token_counts.count_tokens(table, file.read()), "doc_id")
+    pieces, byte_level = SentencePieceProcessor(model_file=path), Tokenizer.from_file(default_tokenizer("byte_bpe_50k.json"))
+    bounded = [r["text"] for r in chat.format_windows(table, 512, 128).collect()]
+    filled = [r["text"] for r in chat.format_windows(counted, 512, 128, "n_tokens").collect()]
+    assert max(len(pieces.encode(text)) for text in bounded + filled) <= 512
+    assert max(len(byte_level.encode(text).ids) for text in bounded) <= 512
+    assert max(len(text.encode()) for text in bounded) <= 512 and len(filled) < len(bounded)
+
+
 def test_benchmark_passages_with_edits(spark, docs, nothing):
     items = spark.createDataFrame([
         (1, "The quick brown fox jumps over the lazy dog while seven wizards quietly juggle boxes of jam."),
