@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.llm.storage import stored_small
 from loglake.plans.inputs import table_of
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,8 +35,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WINDOW, STEP = 64, 32
-#: Expected number of documents with digits or @ that the network is trained on, and windows of each.
-TRAINING_DOCUMENTS, TRAINING_WINDOWS = 1500, 4
+#: Expected number of windows that the network is trained on around spans of each kind, and away from
+#: them; and the most that one text has of each.
+TRAINING_WINDOWS, TEXT_WINDOWS = 1200, 4
 
 
 def luhn(digits: str) -> bool:
@@ -228,27 +230,46 @@ def labelled(text: str, start: int, spans: Iterable[Span]) -> np.ndarray:
     return labels
 
 
-def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Tagger | None:
-    """A tagger fitted on windows of about ``documents`` of the texts that have a digit or @, with the
-    spans of the usual forms as labels. The bound keeps what reaches the driver small."""
+def evenly(values: list, most: int = TEXT_WINDOWS) -> list:
+    return values[::-(-len(values) // most) or 1]
 
-    @F.pandas_udf("array<struct<codes: binary, labels: binary>>")
-    def windows(texts: pd.Series) -> pd.Series:
+
+def training_windows(text: str, spans: list[Span]) -> list[tuple[str | None, int]]:
+    """Starts of a few of the text's windows around its ``spans`` of each kind, with the kind, and of a
+    few that touch no span, with None."""
+    free, out = set(window_starts(text)), []
+    touched = {span: [c * STEP for c in range(max(span[1] // STEP - 1, 0), (span[2] - 1) // STEP + 1) if c * STEP in free]
+               for span in spans}
+    for kind in KINDS:
+        around = {s for span in evenly([span for span in spans if span[0] == kind]) for s in touched[span]}
+        out += [(kind, s) for s in evenly(sorted(around))]
+    free.difference_update(*touched.values())
+    return out + [(None, s) for s in evenly(sorted(free))]
+
+
+def train(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger | None:
+    """A tagger fitted on about ``windows`` windows around spans of each usual form, which are its
+    labels, and as many without a span; None if no text has a span. All texts are searched, so rare
+    kinds are learnt too; the bound keeps what reaches the driver small."""
+
+    @F.pandas_udf("array<struct<kind: string, codes: binary, labels: binary>>")
+    def windows_of(texts: pd.Series) -> pd.Series:
         def of(text: str) -> list[dict]:
-            spans, starts = base_spans(text), window_starts(text)
-            some = starts[::max(1, len(starts) // TRAINING_WINDOWS)][:TRAINING_WINDOWS]
-            return [{"codes": codes_of(text, s).tobytes(), "labels": labelled(text, s, spans).tobytes()} for s in some]
+            spans = base_spans(text)
+            return [{"kind": kind, "codes": codes_of(text, s).tobytes(), "labels": labelled(text, s, spans).tobytes()}
+                    for kind, s in training_windows(text, spans)]
         return texts.map(of)
 
     marked = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    count = marked.count()
-    if not count:
+    found = stored_small(marked.select(F.explode(windows_of("text")).alias("w")).select("w.*"), "labelled")
+    counts = {r["kind"]: r["count"] for r in found.groupBy("kind").count().collect()}
+    if not counts.keys() - {None}:
         return None
-    sample = marked.sample(min(1.0, documents / count), seed=11).select(F.explode(windows("text")).alias("w"))
-    rows = sample.select("w.codes", "w.labels").toArrow()
+    share = F.lit(1.0)
+    for kind, count in counts.items():
+        share = F.when(F.col("kind").eqNullSafe(F.lit(kind)), windows / count).otherwise(share)
+    rows = found.where(F.rand(11) < share).select("codes", "labels").toArrow()
     codes, labels = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint8).reshape(-1, WINDOW) for i in (0, 1))
-    if not labels.any():
-        return None
     tagger = Tagger()
     tagger.fit(codes, labels.astype(np.int64))
     return tagger

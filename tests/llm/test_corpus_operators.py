@@ -306,6 +306,14 @@ def test_personal_data_in_odd_texts(spark, docs):
     assert personal_data.find_personal_data(docs.where("doc_id < 3"), None).count() == 2
 
 
+def test_tagger_learns_from_rare_personal_data(spark):
+    # Made up: one address among many plain numbers.
+    text = F.when(F.col("id") == 20000, "Write to bob@mail.example.com.").otherwise(F.format_string("Item %d costs 12.", "id"))
+    table = spark.range(40000).select(text.alias("text"))
+    assert personal_data.train(table) is not None
+    assert personal_data.train(table.where("text like 'Item%'")) is None
+
+
 def test_pipeline_stages(spark, docs):
     root = tables_dir("sf0.001")
     named = docs.withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
