@@ -117,22 +117,23 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """doc_id, print (the fingerprint as a signed long) and component_id: the smallest doc_id that
-    chains of fingerprints within ``max_distance`` bits reach, the document's own included."""
+                    max_distance: int = MAX_DISTANCE, also: tuple[F.Column, ...] = ()) -> DataFrame:
+    """doc_id, print (the fingerprint as a signed long), component_id (the smallest doc_id that chains
+    of fingerprints within ``max_distance`` bits reach, the document's own included) and the columns
+    ``also`` of every document."""
 
     @F.pandas_udf("long")
     def prints_of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    printed = stored_small(docs.select("doc_id", prints_of("text").alias("print")), "fingerprints")
+    printed = stored_small(docs.select("doc_id", prints_of("text").alias("print"), *also), "fingerprints")
     distinct = stored_small(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(similar_fingerprints(distinct.select("print"), max_distance))
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return printed.join(rooted.join(ids, "root").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id")
+        "doc_id", "print", "component_id", *printed.columns[2:])
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -143,9 +144,11 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents without near duplicates, and of each group of them the one with the smallest
-    doc_id. Rows without a doc_id go if their group has one with an id, else they stay."""
-    found = near_duplicates(docs)
+    doc_id. Rows without a doc_id go if their group has one with an id, else they stay. Rows are told
+    apart by doc_id and text, so one that shares its doc_id, or has none, goes for its own text only."""
+    digest = F.md5(F.coalesce(F.col("text"), F.lit("")))
+    found = near_duplicates(docs, also=(digest.alias("digest"),))
     gone = stored_small(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_gone")).distinct(), "duplicates")
+        F.col("doc_id").alias("_gone"), F.col("digest").alias("_digest")).distinct(), "duplicates")
     gone = sent_whole_if_small(gone, F.lit(1))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]) & (digest == gone["_digest"]), "left_anti")

@@ -123,6 +123,14 @@ def test_near_duplicates_of_odd_texts(docs, nothing):
     assert simhash.near_duplicates(docs).count() == len(TEXTS) and simhash.near_duplicates(nothing).count() == 0
 
 
+def test_only_the_duplicates_among_rows_with_equal_ids_go(spark):
+    copied, other, third = "one text that is copied " * 9, "something else that stands alone", "a third and different thing"
+    rows_in = [(1, copied), (None, copied), (None, other), (5, copied), (5, third), (6, None)]
+    table = spark.createDataFrame(rows_in, "doc_id long, text string")
+    want = [(1, copied), (None, other), (5, third), (6, None)]
+    assert rows(simhash.keep_one_of_each(spark, table, "")) == sorted(want, key=repr)
+
+
 def test_fingerprints_split_into_blocks_of_words(monkeypatch):
     text = "Some words of a text, " * 50
     monkeypatch.setattr(simhash, "BLOCK_BYTES", 37)
