@@ -114,14 +114,19 @@ def buckets(batch: pa.RecordBatch) -> Iterator[Bucket]:
         yield Bucket(some.column(0).to_numpy(), matrix(some.column(1)), some.column(2).to_numpy())
 
 
+def by_length(vectors: DataFrame) -> DataFrame:
+    """The vectors in parts of similar length, longest first in each. Many vectors of one length, such as
+    copies, are spread over several parts by their ids."""
+    return vectors.repartitionByRange("norm", "vec_id").sortWithinPartitions(F.desc("norm"))
+
+
 def largest_products(table: DataFrame, is_query: F.Column, k: int = K, scale: int = 1024) -> DataFrame:
     """The ``k`` best rows for each row where ``is_query`` holds: query_id, rank, vec_id, score.
 
     Queries are taken in blocks of bounded size, each sent to all tasks for one pass over the table.
     """
     spark = table.sparkSession
-    vectors = stored(integer_vectors(table.where("vec_id is not null"), scale)
-                     .repartitionByRange("norm").sortWithinPartitions(F.desc("norm")), "vectors")
+    vectors = stored(by_length(integer_vectors(table.where("vec_id is not null"), scale)), "vectors")
     queries = vectors.where(is_query).groupBy("vec_id").agg(F.min("v").alias("v"))
     seeds = [b for batch in vectors.limit(SEED_ROWS).toArrow().combine_chunks().to_batches() for b in buckets(batch)]
     folder = new_run_dir(spark, "products")

@@ -273,6 +273,19 @@ def test_largest_products_against_brute_force(spark):
     assert topk.largest_products(table.where("false"), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_copies_of_a_vector_are_spread(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(topk, "stored", lambda table, purpose: written.append(
+        table.groupBy(F.spark_partition_id()).count().collect()) or table)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        copies = spark.range(4000).select(F.col("id").alias("vec_id"), F.expr("array(1D, 2D)").alias("embedding"))
+        topk.largest_products(copies, F.col("vec_id") == 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in written[0]) < 2000
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
