@@ -54,6 +54,11 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def words_of(text: str) -> list[str]:
+    """The text cut at the spaces before words, which are left out."""
+    return BEFORE_WORD.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
+
+
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids as bytes, for byte-level tokenizers whose words take the
@@ -64,9 +69,8 @@ def text_encoder(definition: str) -> Callable[[str | None], bytes]:
     def encode(text: str | None) -> bytes:
         if not text:
             return b""
-        pieces = (BEFORE_WORD.split(text) if DOUBLE_SPACE.search(text) else text.split(" "))
-        first = as_bytes(tokenizer.encode(pieces[0], add_special_tokens=False).ids)
-        return first + b"".join(map(words.__getitem__, pieces[1:]))
+        start, *rest = words_of(text)
+        return as_bytes(tokenizer.encode(start, add_special_tokens=False).ids) + b"".join(map(words.__getitem__, rest))
 
     return encode
 

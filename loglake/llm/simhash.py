@@ -14,7 +14,6 @@ never name a component, which is null if it has no other row. An empty table giv
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -25,24 +24,12 @@ from pyspark.sql import functions as F
 
 from loglake.llm.components import connected_components
 from loglake.llm.storage import sent_whole_if_small, stored_small
+from loglake.llm.words import word_blocks
 from loglake.plans.inputs import table_of
 
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-BLOCK_BYTES = 1 << 20
-WHITE = b" \t\n\x0b\x0c\r"
-
-
-def _word_blocks(data: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, a bounded part of it at a time."""
-    start = 0
-    while start < len(data):
-        end = start + BLOCK_BYTES
-        while end < len(data) and data[end] not in WHITE:
-            end += 1
-        yield data[start:end].split()
-        start = end
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -50,7 +37,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     half of the shingles' XXH64 values have it. ASCII letters are lower-cased; a text with fewer
     words than a shingle counts as one shingle."""
     set_bits, shingles, tail = np.zeros(BITS, np.int64), 0, []
-    for words in _word_blocks((text or "").encode("utf-8", "surrogatepass").lower()):
+    for words in word_blocks((text or "").encode("utf-8", "surrogatepass").lower()):
         words = tail + words
         runs = zip(*(words[i:] for i in range(shingle_words)), strict=False)
         hashes = np.array([xxhash.xxh64_intdigest(b" ".join(run), 42) for run in runs], "<u8")

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglake.llm import bpe, chat, decontamination, language, lines, personal_data, simhash, token_counts, token_files, topk
+from loglake.llm import bpe, chat, decontamination, language, lines, personal_data, simhash, token_counts, token_files, topk, words
 from loglake.llm.components import connected_components
 from loglake.llm.pieces import default_tokenizer, read_local
 from loglake.workspace import new_run_dir
@@ -133,7 +133,7 @@ def test_only_the_duplicates_among_rows_with_equal_ids_go(spark):
 
 def test_fingerprints_split_into_blocks_of_words(monkeypatch):
     text = "Some words of a text, " * 50
-    monkeypatch.setattr(simhash, "BLOCK_BYTES", 37)
+    monkeypatch.setattr(words, "BLOCK_BYTES", 37)
     assert simhash.fingerprint(text) == slow_fingerprint(text)
 
 
