@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.llm.pieces import Memory, as_bytes, default_tokenizer, read_local, words_of
+from loglake.llm.pieces import BEFORE_WORD, DOUBLE_SPACE, Memory, as_bytes, default_tokenizer, read_local
 from loglake.plans.inputs import table_of
 
 #: The split pattern that belongs to the rank files.
@@ -93,7 +93,7 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. The pattern always cuts before a word's space, so words are looked up."""
-        first, *words = words_of(text)
+        first, *words = BEFORE_WORD.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         return np.frombuffer(self.encode_part(first) + b"".join(map(self.words.__getitem__, words)), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
