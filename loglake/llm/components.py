@@ -15,7 +15,8 @@ def _to_smallest(links: DataFrame, upward: bool) -> DataFrame:
         sides = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         sides = links
-    least = sides.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    # Stored, so that the links of a node with very many can be split in the join.
+    least = stored(sides.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "links")
     joined = sides.join(least, "a")
     if upward:
         hung = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -116,11 +116,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     printed = stored_small(docs.select("doc_id", prints_of("text").alias("print"), *also), "fingerprints")
     distinct = stored_small(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     roots = connected_components(similar_fingerprints(distinct.select("print"), max_distance))
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return printed.join(rooted.join(ids, "root").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id", *printed.columns[2:])
+    # Tables joined by a key that many rows may share are stored first, so that its rows can be split.
+    rooted = stored_small(distinct.join(roots, distinct["print"] == roots["node"], "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root")), "fingerprints")
+    ids = stored_small(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "fingerprints")
+    found = stored_small(rooted.join(ids, "root").select("print", "component_id"), "fingerprints")
+    return printed.join(found, "print").select("doc_id", "print", "component_id", *printed.columns[2:])
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
