@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,27 +31,34 @@ BLOCK_CHARS = 4096
 AGREE = 4
 STRETCH, INSIDE, END = 0, 1, 2
 #: Documents whose results leave a task together, and words it remembers; both bound its memory.
-SLICE_ROWS, WORDS = 512, 500_000
+SLICE_ROWS, WORDS = 512, 200_000
 
 
 class Bpe:
     """A word tokenizer of the tokenizers library: encodes texts, words' blocks and joins."""
 
     def __init__(self, definition: str):
-        from tokenizers import models
-
-        self.tokenizer = tokenizer_of(definition)
-        model = json.loads(definition)["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.inside = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
-        self.at_end = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0,
-                                 end_of_word_suffix=self.suffix) if self.suffix else self.inside
+        self.definition, self.tokenizer = definition, tokenizer_of(definition)
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.words = Memory(lambda piece: as_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids), WORDS)
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
+    @cached_property
+    def suffix(self) -> str:
+        return json.loads(self.definition)["model"]["end_of_word_suffix"] or ""
+
+    @cached_property
+    def models(self) -> tuple:
+        """The models for blocks inside a word and at its end, made once a long unsplit run comes."""
+        from tokenizers import models
+
+        model = json.loads(self.definition)["model"]
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        inside = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
+        return inside, models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0,
+                                  end_of_word_suffix=self.suffix) if self.suffix else inside
+
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.words.__getitem__, text.split(" ")))
@@ -82,13 +89,13 @@ class Bpe:
     def encode_part(self, kind: int, text: str) -> bytes:
         if kind == STRETCH:
             return self.encode(text)
-        return as_bytes([t.id for t in (self.at_end if kind == END else self.inside).tokenize(text)])
+        return as_bytes([t.id for t in self.models[kind == END].tokenize(text)])
 
     def _window(self, ids: list[int], ends: bool) -> list[int]:
         text = "".join(self.tokens[i] for i in ids)
         if ends:
             text = text.removesuffix(self.suffix)
-        return [t.id for t in (self.at_end if ends else self.inside).tokenize(text)]
+        return [t.id for t in self.models[ends].tokenize(text)]
 
     def join(self, left: list[int], right: list[int], ends: bool) -> list[int]:
         """Ids of two neighbouring parts of a word as one; ``ends``: the word ends with them."""

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.llm.storage import sent_whole_if_small
 from loglake.plans.inputs import table_of
 from loglake.workspace import new_run_dir
 
@@ -179,7 +180,13 @@ def run_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item. Only keys of documents that hold one are stored, by
+    doc_id and text, so each block of the benchmark is in memory alone."""
+    key = [F.col("doc_id").alias("_held_id"), F.md5(F.coalesce("text", F.lit(""))).alias("_held_text")]
+    folder = new_run_dir(spark, "passages")
+    docs.where("false").select(key).write.parquet(folder)
     for index in indexes(table_of(spark, root, "benchmark")):
-        docs = docs.where(F.size(matches_in(index)("text")) == 0)
-    return docs
+        docs.where(F.size(matches_in(index)("text")) > 0).select(key).write.mode("append").parquet(folder)
+    held = sent_whole_if_small(spark.read.parquet(folder).distinct(), F.lit(1))
+    return docs.join(held, docs["doc_id"].eqNullSafe(held["_held_id"])
+                     & (F.md5(F.coalesce(docs["text"], F.lit(""))) == held["_held_text"]), "left_anti")
