@@ -89,7 +89,7 @@ def build_batch_view_quarantine(
 
     One pass classifies every line into a staging folder of this run (bad lines keep their text
     and file, good ones only their report fields); the view and the quarantine are then
-    replaced from it, only after that pass succeeded. The staging copy is not partitioned, so
+    replaced from it, only after that pass succeeded, the view last. The staging copy is not partitioned, so
     no task has to sort its rows by outcome.
     """
     staged = new_run_dir(spark, "batch-view-staging")
@@ -103,8 +103,8 @@ def build_batch_view_quarantine(
     )
     rows.write.parquet(staged)
     publish_from_staging(spark, staged, [
-        (view_path, "reason IS NULL", layout.names),
         (quarantine_path, "reason IS NOT NULL", QUARANTINE_COLUMNS),
+        (view_path, "reason IS NULL", layout.names),
     ])
 
 

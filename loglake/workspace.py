@@ -65,16 +65,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    jpath, fs = _fs(spark, path)
+    names = sorted(f.getPath().getName() for f in fs.listStatus(jpath))
+    return [f"{path}/{n}" for n in names if n.startswith(VERSION)]
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions inside a view's folder, oldest first; none where the folder is missing."""
+    if not _has_jvm(spark) or not path_exists(spark, path):
+        return []
+    return [v for v in _versions(spark, path) if path_exists(spark, f"{v}/_SUCCESS")]
+
+
+def written_at(version: str) -> float:
+    """When the write of a version's folder began, in seconds since 1970."""
+    return int(version.rsplit(f"/{VERSION}", 1)[1].split("-")[0]) / 1e9
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The newest complete version inside a view's folder; the folder itself when it holds none but
     exists, as for views that streams append to; None when nothing has been published."""
     if not _has_jvm(spark) or not path_exists(spark, path):
         return path if path_exists(spark, path) else None
+    complete = complete_versions(spark, path)
+    return complete[-1] if complete else None if _versions(spark, path) else path
+
+
+def move_own_dir(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder this run created; on file systems that rename, all its files appear at once."""
     jpath, fs = _fs(spark, path)
-    names = sorted(f.getPath().getName() for f in fs.listStatus(jpath))
-    versions = [f"{path}/{n}" for n in names if n.startswith(VERSION)]
-    complete = [v for v in versions if path_exists(spark, f"{v}/_SUCCESS")]
-    return complete[-1] if complete else None if versions else path
+    jtarget, _ = _fs(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jpath, jtarget):
+        raise OSError(f"could not move {path} to {target}")
 
 
 def remove_own_dir(spark: SparkSession, path: str) -> None:
