@@ -25,29 +25,33 @@ def outage_windows(transactions: DataFrame, longest_silence: int = LONGEST_SILEN
     with the failures inside them.
 
     Time is cut into slots as long as the longest normal silence. No such gap fits inside a slot, so
-    the first and last success of each slot are enough to find them all: the ordered window reads
-    a row for each operator and slot, however many transactions there are. Failures then meet the
-    gaps by operator and slot, which spreads a busy operator over many tasks.
+    the first and last success of each slot are enough to find them all. Ordered windows over the
+    slots that hold a transaction give each its successes before and after, however far away; a
+    failure then finds its gap in its own slot's row, which spreads a busy operator over many tasks.
     """
     slot_us = longest_silence * 60 * 1_000_000
     rows = transactions.select(
         _f("operator_name").alias("operator_name"), F.unix_micros(event_time(_f("time_stamp"))).alias("t"),
         (_f("response_code") == F.lit(SUCCESS)).alias("ok"),
-    ).where("t IS NOT NULL").withColumn("slot", F.floor(F.col("t") / F.lit(slot_us)))
-    slots = rows.where("ok").groupBy("operator_name", "slot").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    following = F.lead("first").over(Window.partitionBy("operator_name").orderBy("slot"))
-    gaps = slots.select("operator_name", F.col("last").alias("begin"), following.alias("end")) \
-        .where(F.col("end") - F.col("begin") > slot_us)
-    touched = gaps.withColumn("slot", F.explode(F.sequence(
-        F.floor(F.col("begin") / F.lit(slot_us)), F.floor(F.col("end") / F.lit(slot_us)))))
+    ).where("t IS NOT NULL").withColumn("slot", F.expr(f"(t - pmod(t, {slot_us}L)) div {slot_us}L"))
+    success = F.when(F.col("ok"), F.col("t"))
+    earlier = Window.partitionBy("operator_name").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("operator_name").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = rows.groupBy("operator_name", "slot").agg(F.min(success).alias("first"), F.max(success).alias("last")) \
+        .withColumn("before", F.last("last", ignorenulls=True).over(earlier)) \
+        .withColumn("after", F.last("first", ignorenulls=True).over(later))
+    gaps = slots.select("operator_name", F.col("last").alias("begin"), F.col("after").alias("end"))
     failed = rows.where("NOT ok").groupBy("operator_name", "slot", "t").agg(F.count(F.lit(1)).alias("n"))
-    inside = touched.join(failed, ["operator_name", "slot"]).where("t > begin AND t < end") \
-        .select("operator_name", "begin", "end", "n")
+    inside = failed.join(slots, ["operator_name", "slot"]).where("first IS NULL OR t < first OR t > last").select(
+        "operator_name", F.expr("CASE WHEN t > last THEN last ELSE before END").alias("begin"),
+        F.expr("CASE WHEN t < first THEN first ELSE after END").alias("end"), "t", "n") \
+        .where("t > begin AND t < end").drop("t")
     # The gaps themselves count as zero failures, so those without any stay.
     return gaps.withColumn("n", F.lit(0).cast("long")).unionByName(inside) \
+        .where(F.col("end") - F.col("begin") > slot_us) \
         .groupBy("operator_name", "begin", "end").agg(F.sum("n").alias("n_failed")).select(
             "operator_name", F.timestamp_micros("begin").alias("gap_start"), F.timestamp_micros("end").alias("gap_end"),
-            F.floor((F.col("end") - F.col("begin")) / F.lit(1_000_000)).alias("gap_s"), "n_failed")
+            F.expr("(end - begin) div 1000000").alias("gap_s"), "n_failed")
 
 
 def run_operator_outage_windows(spark: SparkSession, root: str) -> DataFrame:
