@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loglake.plans import sql_fragments as _sql
-from loglake.plans.inputs import PUBLISHED_REPORT, table_of
+from loglake.plans.inputs import PUBLISHED_REPORT, messages_of, table_of
 from loglake.plans.serving import table_name_for_run, build_views, publish_report
 from loglake.sources.tables import table_stream_path
 from loglake.sources.topic import stream_message_archive
 from loglake.sources.views import read_view
 from loglake.spec import REPORT
 from loglake.streaming import counts, records
+from loglake.streaming.growth import state_growth
 from loglake.streaming.serving_loop import RefreshGate, start_report_refresh_loop
 from loglake.streaming.sinks import read_last_batch, read_latest_values, start_changelog
 from loglake.streaming.speed import start_speed_view
@@ -132,6 +133,11 @@ def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame
     return spark.read.schema(schema).parquet(f"{run}/view")
 
 
+def run_stream_state_growth_report(spark: SparkSession, root: str, state_partitions: int = 4) -> DataFrame:
+    """Rows and bytes of state of every stateful job after each day of the archived topic."""
+    return state_growth(messages_of(spark, root), state_partitions)
+
+
 def run_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "payload-quarantine")
     records.start_payload_quarantine(

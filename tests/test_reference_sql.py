@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from loglake.plans import audits, outages, subscribers, traffic, transactions
+from loglake.plans import audits, outages, subscribers, traffic, transactions, typed
 from tests.conftest import assert_same_rows, duck_for, tables_dir
 
 CASES = [
@@ -45,6 +45,7 @@ CASES = [
     (audits.run_landing_lag_by_node, audits.LANDING_LAG_BY_NODE_SQL),
     (subscribers.run_weekly_subscriber_retention, subscribers.WEEKLY_SUBSCRIBER_RETENTION_SQL),
     (outages.run_operator_outage_windows, outages.OPERATOR_OUTAGE_WINDOWS_SQL),
+    (typed.run_typed_transaction_table, typed.TYPED_TRANSACTIONS_SQL),
 ]
 
 
