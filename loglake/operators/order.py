@@ -28,7 +28,7 @@ def with_running_max_before(
     """Add ``out_col`` = greatest ``value_col`` among rows of the same group with a lower
     ``order_col`` (strictly lower; equal keys do not see each other). NULL for the first row.
 
-    ``order_col`` must be a non-negative integer such as a topic offset.
+    ``order_col`` must be an integer such as a topic offset or a time in microseconds.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")

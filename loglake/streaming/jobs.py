@@ -22,6 +22,7 @@ from loglake.spec import REPORT
 from loglake.streaming import counts, records
 from loglake.streaming.growth import state_growth
 from loglake.streaming.serving_loop import RefreshGate, start_report_refresh_loop
+from loglake.streaming.sessions import subscriber_sessions
 from loglake.streaming.sinks import read_last_batch, read_latest_values, start_changelog
 from loglake.streaming.speed import start_speed_view
 from loglake.streaming.state import start_with_state_partitions
@@ -124,6 +125,15 @@ def run_stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "window_end", "operator_name", "n", "n_failed", "failed_share")
 
 
+def run_stream_subscriber_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every subscriber's sessions once the whole archive arrived."""
+    run = new_run_dir(spark, "sessions")
+    start_with_state_partitions(spark, lambda: start_changelog(
+        subscriber_sessions(archived_records(spark, root)), f"{run}/sessions", f"{run}/checkpoint", "complete", TO_END,
+    )).awaitTermination()
+    return read_last_batch(spark, f"{run}/sessions", "msisdn STRING, session_start TIMESTAMP, session_end TIMESTAMP, n BIGINT, n_apps BIGINT")
+
+
 def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "dedup")
     start_with_state_partitions(spark, lambda: records.start_dedup_view(
@@ -225,6 +235,20 @@ WHERE len(t) >= 50
 GROUP BY 1, 2
 """
 
+SUBSCRIBER_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT t[24] AS msisdn, "timestamp" AS ts, t[1] AS id, t[5] AS app_id
+  FROM (SELECT "timestamp", string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages)
+  WHERE len(t) >= 50 AND t[24] <> ''
+), marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM r WINDOW w AS (PARTITION BY msisdn ORDER BY ts)
+), numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY msisdn ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT msisdn, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT id) AS n, count(DISTINCT app_id) AS n_apps
+FROM numbered GROUP BY msisdn, session
+"""
+
 CHOSEN_COUNTS_SQL = f"""
 SELECT substr(t[2], 1, 10) AS time_stamp, t[32] AS operator_name, count(*) AS count
 FROM (SELECT string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages)

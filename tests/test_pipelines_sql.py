@@ -32,6 +32,8 @@ CASES = [
     (jobs.run_stream_failure_alerts, jobs.FAILURE_ALERTS_SQL),
     (jobs.run_stream_operator_revenue_hourly, jobs.OPERATOR_REVENUE_HOURLY_SQL),
     (jobs.run_payload_quarantine, jobs.PAYLOAD_QUARANTINE_SQL),
+    (jobs.run_stream_subscriber_sessions, jobs.SUBSCRIBER_SESSIONS_SQL),
+    (jobs.run_serving_report_refresh_loop, serving.REPORT_REFRESH_SQL),
 ]
 
 

@@ -45,6 +45,8 @@ CASES = [
     (audits.run_landing_lag_by_node, audits.LANDING_LAG_BY_NODE_SQL),
     (subscribers.run_weekly_subscriber_retention, subscribers.WEEKLY_SUBSCRIBER_RETENTION_SQL),
     (outages.run_operator_outage_windows, outages.OPERATOR_OUTAGE_WINDOWS_SQL),
+    (outages.run_outage_affected_subscribers, outages.OUTAGE_AFFECTED_SUBSCRIBERS_SQL),
+    (subscribers.run_last_success_before_failure, subscribers.LAST_SUCCESS_BEFORE_FAILURE_SQL),
     (typed.run_typed_transaction_table, typed.TYPED_TRANSACTIONS_SQL),
 ]
 
