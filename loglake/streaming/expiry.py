@@ -11,8 +11,6 @@ once the version is old enough for readers that began before it.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,31 +19,22 @@ from loglake.functions import field_of, is_transaction_id
 from loglake.operators.parse import line_problem, speed_report_rows
 from loglake.sinks.files import KEEP_SECONDS, publish_version
 from loglake.spec import REPORT, FieldSpec, Layout, position_of
-from loglake.streaming.sinks import BATCH_ID, write_batch_partition
-from loglake.workspace import complete_versions, path_exists, remove_own_dir, written_at
+from loglake.streaming.sinks import BATCH_ID, UPTO, covered_upto, remove_covered, write_batch_partition
+from loglake.workspace import complete_versions, path_exists
 
 #: The report's columns after the transaction id, by which records expire.
 REPORT_WITH_ID = Layout((FieldSpec("id", position_of("id")), *REPORT.fields))
-UPTO = "-upto-"
-
-
-def _covered(versions: list[str]) -> int:
-    """The last micro-batch that the newest of the versions covers; -1 if there is none."""
-    return int(versions[-1].rsplit(UPTO, 1)[1]) if versions else -1
 
 
 def start_expirable_view(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                          keep_seconds: float = KEEP_SECONDS) -> StreamingQuery:
     """Stream topic records to the view at ``path``, one row each, exactly once across restarts."""
-    spark, written = records.sparkSession, set()
+    written: set[int] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, batch_id, f"{path}/records")
         written.add(batch_id)
-        old = [v for v in complete_versions(spark, f"{path}/kept") if time.time() - written_at(v) > keep_seconds]
-        for done in [b for b in written if b <= _covered(old)]:
-            remove_own_dir(spark, f"{path}/records/{BATCH_ID}={done}")
-            written.remove(done)
+        remove_covered(batch.sparkSession, f"{path}/records", f"{path}/kept", written, keep_seconds)
 
     writer = speed_report_rows(records, REPORT_WITH_ID).writeStream.foreachBatch(write) \
         .option("checkpointLocation", checkpoint)
@@ -55,7 +44,7 @@ def start_expirable_view(records: DataFrame, path: str, checkpoint: str, trigger
 def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     """The view's rows and the last micro-batch among them."""
     versions = complete_versions(spark, f"{path}/kept")
-    last, columns = _covered(versions), REPORT_WITH_ID.ddl()
+    last, columns = covered_upto(versions), REPORT_WITH_ID.ddl()
     rows = spark.read.schema(columns).parquet(versions[-1]) if versions else spark.createDataFrame([], columns)
     if not path_exists(spark, f"{path}/records"):
         return rows, last

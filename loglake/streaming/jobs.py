@@ -26,6 +26,7 @@ from loglake.streaming.sessions import subscriber_sessions
 from loglake.streaming.sinks import read_last_batch, read_latest_values, start_changelog
 from loglake.streaming.speed import start_speed_view
 from loglake.streaming.state import start_with_state_partitions
+from loglake.streaming.ussd import EXCHANGE_COLUMNS, first_replies, ussd_exchanges
 from loglake.workspace import new_run_dir
 
 TO_END = {"availableNow": True}
@@ -69,7 +70,7 @@ def run_stream_daily_counts_update(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "daily-counts")
     start_with_state_partitions(spark, lambda: start_changelog(
         counts.daily_counts(archived_records(spark, root)), f"{run}/changes",
-        f"{run}/checkpoint", "update", TO_END,
+        f"{run}/checkpoint", "update", TO_END, ["time_stamp", "app_id"],
     )).awaitTermination()
     return read_latest_values(spark, f"{run}/changes", ["time_stamp", "app_id"],
                               "time_stamp STRING, app_id STRING, count BIGINT")
@@ -79,7 +80,7 @@ def run_stream_hourly_sms_mt_windows(spark: SparkSession, root: str) -> DataFram
     run = new_run_dir(spark, "hourly-windows")
     start_with_state_partitions(spark, lambda: start_changelog(
         counts.hourly_sms_mt_windows(archived_records(spark, root)), f"{run}/changes",
-        f"{run}/checkpoint", "update", TO_END,
+        f"{run}/checkpoint", "update", TO_END, ["window_start", "app_id"],
     )).awaitTermination()
     latest = read_latest_values(spark, f"{run}/changes", ["window_start", "app_id"],
                                 "window_start TIMESTAMP, window_end TIMESTAMP, app_id STRING, count BIGINT")
@@ -90,7 +91,7 @@ def run_stream_operator_revenue_hourly(spark: SparkSession, root: str) -> DataFr
     run = new_run_dir(spark, "operator-revenue")
     start_with_state_partitions(spark, lambda: start_changelog(
         counts.hourly_operator_revenue(archived_records(spark, root)), f"{run}/changes",
-        f"{run}/checkpoint", "update", TO_END,
+        f"{run}/checkpoint", "update", TO_END, ["window_start", "operator_name"],
     )).awaitTermination()
     return read_latest_values(spark, f"{run}/changes", ["window_start", "operator_name"],
                               "window_start TIMESTAMP, operator_name STRING, n BIGINT, revenue DECIMAL(38,2)")
@@ -105,7 +106,7 @@ def run_stream_counts_by_chosen_query(
     run = new_run_dir(spark, "chosen-counts")
     start_with_state_partitions(spark, lambda: start_changelog(
         counts.chosen_counts(archived_records(spark, root), condition, keys), f"{run}/changes",
-        f"{run}/checkpoint", "update", TO_END,
+        f"{run}/checkpoint", "update", TO_END, keys,
     )).awaitTermination()
     columns = ", ".join([*(f"`{key}` STRING" for key in keys), "count BIGINT"])
     return read_latest_values(spark, f"{run}/changes", keys, columns)
@@ -116,7 +117,7 @@ def run_stream_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "failure-alerts")
     start_with_state_partitions(spark, lambda: start_changelog(
         counts.operator_windows(archived_records(spark, root)), f"{run}/changes",
-        f"{run}/checkpoint", "update", TO_END,
+        f"{run}/checkpoint", "update", TO_END, ["window_start", "operator_name"],
     )).awaitTermination()
     windows = read_latest_values(
         spark, f"{run}/changes", ["window_start", "operator_name"],
@@ -134,6 +135,15 @@ def run_stream_subscriber_sessions(spark: SparkSession, root: str) -> DataFrame:
     return read_last_batch(spark, f"{run}/sessions", "msisdn STRING, session_start TIMESTAMP, session_end TIMESTAMP, n BIGINT, n_apps BIGINT")
 
 
+def run_stream_ussd_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Every USSD request of the archive with the first reply in its session."""
+    run = new_run_dir(spark, "ussd-replies")
+    writer = ussd_exchanges(archived_records(spark, root)).writeStream.format("parquet").outputMode("append") \
+        .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True)
+    start_with_state_partitions(spark, lambda: writer.start(f"{run}/exchanges")).awaitTermination()
+    return first_replies(spark.read.schema(EXCHANGE_COLUMNS).parquet(f"{run}/exchanges"))
+
+
 def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "dedup")
     start_with_state_partitions(spark, lambda: records.start_dedup_view(
@@ -235,6 +245,18 @@ WHERE len(t) >= 50
 GROUP BY 1, 2
 """
 
+USSD_REPLIES_SQL = f"""
+WITH r AS (
+  SELECT topic, "partition", "offset", "timestamp" AS ts, t[47] AS session_id, t[5] AS app_id, t[16] AS way
+  FROM (SELECT *, string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages)
+  WHERE len(t) >= 50 AND t[47] <> '' AND t[10] = 'ussd'
+)
+SELECT q.topic, q."partition", q."offset", q.session_id, q.app_id, q.ts AS requested_at, min(a.ts) AS replied_at
+FROM (SELECT * FROM r WHERE way = 'mo') q LEFT JOIN (SELECT * FROM r WHERE way = 'mt') a
+  ON a.session_id = q.session_id AND a.ts >= q.ts AND a.ts <= q.ts + INTERVAL 24 HOUR
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
 SUBSCRIBER_SESSIONS_SQL = f"""
 WITH r AS (
   SELECT t[24] AS msisdn, "timestamp" AS ts, t[1] AS id, t[5] AS app_id
