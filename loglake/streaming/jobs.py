@@ -20,6 +20,7 @@ from loglake.sources.topic import stream_message_archive
 from loglake.sources.views import read_view
 from loglake.spec import REPORT
 from loglake.streaming import counts, records
+from loglake.streaming.cases import CHANGES, current_cases, failure_cases
 from loglake.streaming.growth import state_growth
 from loglake.streaming.serving_loop import RefreshGate, start_report_refresh_loop
 from loglake.streaming.sessions import subscriber_sessions
@@ -30,6 +31,7 @@ from loglake.streaming.ussd import EXCHANGE_COLUMNS, first_replies, ussd_exchang
 from loglake.workspace import new_run_dir
 
 TO_END = {"availableNow": True}
+CASE_KEYS = ("msisdn", "opened")
 
 
 def archived_records(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +146,15 @@ def run_stream_ussd_replies(spark: SparkSession, root: str) -> DataFrame:
     return first_replies(spark.read.schema(EXCHANGE_COLUMNS).parquet(f"{run}/exchanges"))
 
 
+def run_stream_repeated_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every subscriber's cases of successive failures once the whole archive arrived."""
+    run = new_run_dir(spark, "failure-cases")
+    start_with_state_partitions(spark, lambda: start_changelog(
+        failure_cases(archived_records(spark, root)), f"{run}/changes", f"{run}/checkpoint", "update", TO_END, CASE_KEYS,
+    )).awaitTermination()
+    return current_cases(read_latest_values(spark, f"{run}/changes", CASE_KEYS, CHANGES)).drop("status")
+
+
 def run_stream_dedup_by_transaction(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "dedup")
     start_with_state_partitions(spark, lambda: records.start_dedup_view(
@@ -245,6 +256,31 @@ WHERE len(t) >= 50
 GROUP BY 1, 2
 """
 
+REPEATED_FAILURES_SQL = f"""
+WITH r AS (
+  SELECT t[24] AS msisdn, "timestamp" AS ts, t[1] AS id, t[27] = 'S1000' AS ok
+  FROM (SELECT "timestamp", string_split({_sql.PAYLOAD_TEXT}, '|') AS t FROM sdp_messages) WHERE len(t) >= 50 AND t[24] <> ''
+), failed AS (
+  SELECT *, lag(ts) OVER (PARTITION BY msisdn ORDER BY ts) AS before FROM (SELECT DISTINCT msisdn, ts FROM r WHERE NOT ok)
+), marked AS (
+  SELECT *, before IS NULL OR ts - before > INTERVAL 24 HOUR OR EXISTS (
+    SELECT 1 FROM r s WHERE s.ok AND s.msisdn = f.msisdn AND s.ts >= before AND s.ts < f.ts) AS opens FROM failed f
+), numbered AS (
+  SELECT msisdn, ts, number, id FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY msisdn ORDER BY ts ROWS UNBOUNDED PRECEDING) AS number FROM marked)
+  JOIN (SELECT msisdn, ts, id FROM r WHERE NOT ok) USING (msisdn, ts)
+), firsts AS (
+  SELECT msisdn, number, id, min(ts) AS ts FROM numbered GROUP BY ALL
+), cases AS (
+  SELECT msisdn, number, min(ts) AS opened_at, max(ts) AS last_failed_at, count(DISTINCT id) AS n_failed FROM numbered GROUP BY 1, 2
+)
+SELECT msisdn, opened_at, last_failed_at, n_failed,
+       (SELECT list_sort(list(f.ts))[3] FROM firsts f WHERE f.msisdn = c.msisdn AND f.number = c.number) AS alerted_at,
+       (SELECT min(s.ts) FROM r s WHERE s.ok AND s.msisdn = c.msisdn AND s.ts >= last_failed_at
+                                        AND s.ts <= last_failed_at + INTERVAL 24 HOUR) AS solved_at
+FROM cases c
+"""
+
 USSD_REPLIES_SQL = f"""
 WITH r AS (
   SELECT topic, "partition", "offset", "timestamp" AS ts, t[47] AS session_id, t[5] AS app_id, t[16] AS way

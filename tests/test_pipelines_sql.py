@@ -33,6 +33,7 @@ CASES = [
     (jobs.run_stream_operator_revenue_hourly, jobs.OPERATOR_REVENUE_HOURLY_SQL),
     (jobs.run_payload_quarantine, jobs.PAYLOAD_QUARANTINE_SQL),
     (jobs.run_stream_subscriber_sessions, jobs.SUBSCRIBER_SESSIONS_SQL),
+    (jobs.run_stream_repeated_failure_alerts, jobs.REPEATED_FAILURES_SQL),
     (jobs.run_stream_ussd_replies, jobs.USSD_REPLIES_SQL),
     (jobs.run_serving_report_refresh_loop, serving.REPORT_REFRESH_SQL),
 ]

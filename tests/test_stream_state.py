@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from loglake.sources.topic import MESSAGE_SCHEMA, stream_message_archive
+from loglake.streaming.cases import CHANGES, current_cases, failure_cases
 from loglake.streaming.counts import daily_counts
 from loglake.streaming.sinks import read_latest_values, start_changelog
 from loglake.streaming.state import start_with_state_partitions
@@ -63,3 +64,30 @@ def test_waiting_requests_survive_a_restart_and_leave_the_state(spark, scratch):
     send(spark, archive, 600, travel_direction="mo", **ussd)
     replies, held = take()
     assert replies == {0: 15, 600: None} and held == 1
+
+
+def test_cases_alert_and_close_across_restarts(spark, scratch):
+    archive, log = f"{scratch}/topic", f"{scratch}/log"
+
+    def take(*events: tuple[int, str, str]) -> list[tuple]:
+        """Cases as (first and last failure, failures, alert, success, status), times in hours."""
+        rows = [(None, line(id=ident, msisdn="m", response_code=code).encode(), "t", 0, 0, NOON + dt.timedelta(hours=hour), 0)
+                for hour, ident, code in events]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(archive)
+        start_with_state_partitions(spark, lambda: start_changelog(
+            failure_cases(stream_message_archive(spark, archive), "12 hours"), log, f"{scratch}/checkpoint",
+            trigger={"availableNow": True}), 1).awaitTermination()
+        found = current_cases(read_latest_values(spark, log, ["msisdn", "opened"], CHANGES)).collect()
+        hours = [[value and (value - NOON).total_seconds() // 3600 if isinstance(value, dt.datetime) else value for value in r[1:]]
+                 for r in found]
+        return sorted(map(tuple, hours), key=lambda case: case[0])
+
+    assert take((1, "1", "E1"), (2, "2", "E1"), (2, "2", "E1")) == [(1, 2, 2, None, None, "open")]
+    assert take((8, "3", "E1")) == [(1, 8, 3, 8, None, "open")]
+    # A late success splits the case, and later records leave the rest to the timer.
+    assert take((5, "4", "S1000")) == [(1, 2, 2, None, 5, "open"), (8, 8, 1, None, None, "open")]
+    late = take((60, "5", "S1000"))
+    assert [case[:5] for case in late] == [(1, 2, 2, None, 5), (8, 8, 1, None, None)] and {case[5] for case in late} == {"closed"}
+    # A success that came before its failure did still solves the case.
+    assert take((70, "6", "S1000"))[2:] == []
+    assert take((69, "7", "E1"))[2:] == [(69, 69, 1, None, 70, "open")]
