@@ -6,8 +6,8 @@ from loglake.functions.text import (
     field_at,
     field_count,
     field_of,
+    first_fields,
     has_fields,
-    has_more_fields_than,
     is_valid_utf8,
     payload_text,
     spec_column,
@@ -16,7 +16,6 @@ from loglake.functions.text import (
 from loglake.functions.values import (
     MONEY_TYPE,
     calendar_day,
-    digit_shape,
     event_time,
     is_money,
     is_transaction_id,
@@ -29,13 +28,12 @@ __all__ = [
     "calendar_day",
     "char_slice",
     "day_prefix",
-    "digit_shape",
     "event_time",
     "field_at",
     "field_count",
     "field_of",
+    "first_fields",
     "has_fields",
-    "has_more_fields_than",
     "is_money",
     "is_transaction_id",
     "is_valid_utf8",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglake.spec import DAY_LENGTH, DELIMITER_PATTERN, FieldSpec
+from loglake.spec import DAY_LENGTH, DELIMITER, DELIMITER_PATTERN, FieldSpec
 
 
 def _col(c: Column | str) -> Column:
@@ -48,16 +48,17 @@ def field_of(text: Column | str, position: int) -> Column:
     return F.get(F.split(_col(text), DELIMITER_PATTERN, position + 1), position - 1)
 
 
+def first_fields(text: Column | str, n: int) -> Column:
+    """The first ``n`` fields of a text that has more, each with its delimiter. Such texts sort by it as
+    they do by their whole, except for those that it makes equal."""
+    return F.concat(F.substring_index(_col(text), DELIMITER, n), F.lit(DELIMITER))
+
+
 def has_fields(text: Column | str, n: int) -> Column:
     """Whether the text has at least ``n`` fields (NULL text: NULL)."""
     return F.size(F.split(_col(text), DELIMITER_PATTERN, n)) >= n
 
 
-def has_more_fields_than(text: Column | str, n: int) -> Column:
-    """Whether the text has more than ``n`` fields (NULL text: NULL)."""
-    return F.size(F.split(_col(text), DELIMITER_PATTERN, n + 1)) > n
-
-
 def char_slice(text: Column | str, begin: int, end: int) -> Column:
     """Characters [begin, end) counted in code points from 0; a shorter value keeps what it has."""
     return F.substring(_col(text), begin + 1, end - begin)

@@ -62,8 +62,3 @@ def calendar_day(text: Column | str) -> Column:
 def is_transaction_id(text: Column | str) -> Column:
     """Whether a field is a transaction id: exactly fifteen ASCII digits (NULL is false)."""
     return F.coalesce(_col(text).rlike(TRANSACTION_ID_PATTERN), F.lit(False))
-
-
-def digit_shape(text: Column | str) -> Column:
-    """The text with every digit 0-9 replaced by '9', other characters kept; NULL stays NULL."""
-    return F.translate(_col(text), "0123456789", "9999999999")

@@ -7,26 +7,33 @@ file_path, value); among records the least (timestamp, partition, offset).
 
 The reduction is a single aggregation by id: each occurrence carries an ordering struct and its
 text, and ``min`` of the struct picks the first. Ids are unique per transaction, so no group is
-hot; repeats are a handful per id.
+hot; repeats are a handful per id. A report that names the last field it reads shuffles texts only up
+to that field, which leaves out the long advertisement texts in most cases: texts cut there still sort
+as whole ones do, except where they are equal in all that the report reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.functions import field_at, field_of, has_fields, is_transaction_id, payload_text, split_fields
+from loglake.functions import field_at, field_of, first_fields, has_fields, is_transaction_id, payload_text, split_fields
 from loglake.operators.parse import TEXT, TOKENS
 from loglake.spec import MIN_REPORT_FIELDS, position_of
 
 
-def transaction_occurrences(lines: DataFrame, messages: DataFrame) -> DataFrame:
+def transaction_occurrences(lines: DataFrame, messages: DataFrame, last_field: str | None = None) -> DataFrame:
     """Every line and record that names a transaction: 50+ fields and a 15-digit field 1.
 
     Columns: id, from_files (bool), first (struct that sorts occurrences first-to-last and
     carries the text). A line's text is its own tie-breaker, so it travels once, inside the
-    ordering fields; a record's text rides after them.
+    ordering fields; a record's text rides after them. Texts end after ``last_field`` if it is given.
     """
+    upto = position_of(last_field) if last_field else MIN_REPORT_FIELDS
+
+    def kept(text: Column) -> Column:
+        return first_fields(text, upto) if upto < MIN_REPORT_FIELDS else text
+
     line_rows = lines.select(
         F.col("value").alias(TEXT),
         F.lit(True).alias("from_files"),
@@ -34,7 +41,7 @@ def transaction_occurrences(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.lit(0).alias("layer"),
             F.col("file_mtime").alias("time"),
             F.col("file_path").alias("path"),
-            F.col("value").alias("line"),
+            kept(F.col("value")).alias("line"),
             F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("bigint").alias("offset"),
             F.lit(None).cast("string").alias("payload"),
@@ -50,7 +57,7 @@ def transaction_occurrences(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("line"),
             F.col("partition").alias("partition"),
             F.col("offset").alias("offset"),
-            payload_text("value").alias("payload"),
+            kept(payload_text("value")).alias("payload"),
         ).alias("first"),
     )
     occ = line_rows.unionByName(message_rows)
@@ -92,9 +99,10 @@ def read_unique_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn(TOKENS, split_fields(TEXT))
 
 
-def unique_transaction_texts(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per transaction id with its chosen text and tokens (see module docstring)."""
-    return first_occurrences(transaction_occurrences(lines, messages))
+def unique_transaction_texts(lines: DataFrame, messages: DataFrame, last_field: str | None = None) -> DataFrame:
+    """One row per transaction id with its chosen text and tokens, up to ``last_field`` if it is given
+    (see module docstring)."""
+    return first_occurrences(transaction_occurrences(lines, messages, last_field))
 
 
 def unique_transactions(lines: DataFrame, messages: DataFrame) -> DataFrame:

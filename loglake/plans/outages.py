@@ -70,11 +70,11 @@ def affected_subscribers(transactions: DataFrame, longest_silence: int = LONGEST
 
 
 def run_operator_outage_windows(spark: SparkSession, root: str) -> DataFrame:
-    return outage_windows(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root)))
+    return outage_windows(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root), "operator_name"))
 
 
 def run_outage_affected_subscribers(spark: SparkSession, root: str) -> DataFrame:
-    return affected_subscribers(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root)))
+    return affected_subscribers(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root), "operator_name"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

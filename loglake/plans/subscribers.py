@@ -122,7 +122,7 @@ def rolling_reach(daily: DataFrame, days: int = 7) -> DataFrame:
 
 
 def run_last_success_before_failure(spark: SparkSession, root: str) -> DataFrame:
-    return last_success_before_failure(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root)))
+    return last_success_before_failure(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root), "response_code"))
 
 
 def run_subscriber_reach_by_span(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
@@ -138,7 +138,7 @@ def run_weekly_subscriber_retention(spark: SparkSession, root: str) -> DataFrame
 def run_masked_transaction_export(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """The export under the caller's ``key``; without one, under a new random key that is then
     forgotten, so its tokens cannot be matched with those of any other export."""
-    transactions = unique_transaction_texts(lines_of(spark, root), messages_of(spark, root))
+    transactions = unique_transaction_texts(lines_of(spark, root), messages_of(spark, root), "operator_name")
     return masked_transactions(transactions, key or secrets.token_bytes(32))
 
 

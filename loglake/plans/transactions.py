@@ -279,9 +279,9 @@ def _both(fn):
     return run
 
 
-def _per_transaction(fn):
+def _per_transaction(fn, last_field: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return fn(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root)))
+        return fn(unique_transaction_texts(lines_of(spark, root), messages_of(spark, root), last_field))
 
     run.__name__ = f"run_{fn.__name__}"
     run.__doc__ = fn.__doc__
@@ -314,15 +314,15 @@ def build_transaction_reports(
 
 
 run_unique_transactions = _both(unique_transactions)
-run_app_catalog = _per_transaction(app_catalog)
-run_top_subscribers_by_spend = _per_transaction(top_subscribers_by_spend)
-run_subscriber_daily_spend = _per_transaction(subscriber_daily_spend)
-run_monthly_provider_statement = _per_transaction(monthly_provider_statement)
-run_response_codes_by_day = _per_transaction(response_codes_by_day)
-run_failure_rate_by_app_day = _per_transaction(failure_rate_by_app_day)
-run_revenue_rollup_provider_app_day = _per_transaction(revenue_rollup_provider_app_day)
-run_ussd_session_summary = _per_transaction(ussd_session_summary)
-run_approx_charge_quantiles_by_app = _per_transaction(approx_charge_quantiles_by_app)
+run_app_catalog = _per_transaction(app_catalog, "state_app")
+run_top_subscribers_by_spend = _per_transaction(top_subscribers_by_spend, "msisdn")
+run_subscriber_daily_spend = _per_transaction(subscriber_daily_spend, "msisdn")
+run_monthly_provider_statement = _per_transaction(monthly_provider_statement, "total_amount_sp")
+run_response_codes_by_day = _per_transaction(response_codes_by_day, "response_desc")
+run_failure_rate_by_app_day = _per_transaction(failure_rate_by_app_day, "response_code")
+run_revenue_rollup_provider_app_day = _per_transaction(revenue_rollup_provider_app_day, "sp_revenue")
+run_ussd_session_summary = _per_transaction(ussd_session_summary, "session_id_ussd")
+run_approx_charge_quantiles_by_app = _per_transaction(approx_charge_quantiles_by_app, "charge_amount")
 run_layer_overlap_by_day = _both(layer_overlap_by_day)
 run_batch_stream_agreement = _both(batch_stream_agreement)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 
 def table_path(root: str, name: str) -> str:
     """The Parquet entry of a table under the root folder."""
@@ -18,8 +16,3 @@ def table_stream_path(root: str, name: str) -> str:
     """
     path = table_path(root, name)
     return f"{path[:-1]}[{path[-1]}]"
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table as a batch DataFrame."""
-    return spark.read.parquet(table_path(root, name))

@@ -1,4 +1,4 @@
-"""The stored views and the catalog tables built from them."""
+"""The stored views."""
 
 from __future__ import annotations
 
@@ -18,8 +18,3 @@ def read_view(spark: SparkSession, path: str, layout: Layout = REPORT) -> DataFr
     if current is None:
         raise FileNotFoundError(f"no view has been published at {path}")
     return spark.read.schema(layout.schema()).parquet(current).select(*layout.names)
-
-
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """The whole of a catalog table, as reporting tools read it."""
-    return spark.table(name)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from loglake.operators.dedup import unique_transaction_texts
 from loglake.plans import audits, traffic, transactions
+from loglake.plans.inputs import messages_of
 from tests.conftest import tables_dir
+from tests.log_lines import line
 
 
 @pytest.mark.parametrize("run", [
@@ -27,3 +31,13 @@ def test_no_text_in_sorts_and_aggregations(spark, run):
             found += [str(c.output().mkString(",")) for c in (node.children().apply(0),)]
     assert found
     assert not [columns for columns in found if re.search(r"\b(value|text|tokens)#", columns)]
+
+
+def test_texts_end_after_the_last_field_read(spark):
+    """Cut texts choose the same occurrence as whole ones, also where one field begins like another."""
+    values = [line(id="1" * 15, sp_id=sp_id, ad_content=ad) for sp_id, ad in (("b", "x"), ("a", "y" * 5000), ("a!", "z"))]
+    lines = spark.createDataFrame([(v, "f", dt.datetime(2026, 3, 1)) for v in values], "value string, file_path string, file_mtime timestamp")
+    messages = messages_of(spark, tables_dir("sf0.001")).limit(0)
+    cut, whole = (unique_transaction_texts(lines, messages, last).first() for last in ("sp_id", None))
+    assert cut["tokens"][2] == whole["tokens"][2] == "a!" and cut["n_seen"] == 3
+    assert len(cut["text"]) < 30

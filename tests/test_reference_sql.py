@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from loglake.plans import audits, outages, subscribers, traffic, transactions, typed
+from loglake.plans import audits, closing, erasure, outages, subscribers, traffic, transactions, typed
 from tests.conftest import assert_same_rows, duck_for, tables_dir
 
 CASES = [
@@ -47,6 +47,8 @@ CASES = [
     (outages.run_operator_outage_windows, outages.OPERATOR_OUTAGE_WINDOWS_SQL),
     (outages.run_outage_affected_subscribers, outages.OUTAGE_AFFECTED_SUBSCRIBERS_SQL),
     (subscribers.run_last_success_before_failure, subscribers.LAST_SUCCESS_BEFORE_FAILURE_SQL),
+    (closing.run_daily_close_with_corrections, closing.DAILY_CLOSE_SQL),
+    (erasure.run_subscriber_erasure, erasure.SUBSCRIBER_ERASURE_SQL),
     (typed.run_typed_transaction_table, typed.TYPED_TRANSACTIONS_SQL),
 ]
 
