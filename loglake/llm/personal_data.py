@@ -1,9 +1,10 @@
 """Personal data in texts: e-mail addresses, IPv4 addresses, payment cards and phone numbers.
 
 Patterns find the usual forms. A character-level bidirectional LSTM with a CRF on top, trained in
-numpy on spans labelled in the corpus itself, adds spans in forms the patterns miss; what it adds
-must still hold a right number of digits, a valid checksum or an address, and never touches a
-pattern's span. The network reads overlapping windows around every digit and ``@``, without which
+numpy on spans labelled in the corpus itself, adds spans in forms the patterns miss, such as stray
+spaces, other separators and phone numbers without a plus sign. It learns them from copies of the texts
+in which the spans are rewritten so. What it adds must still hold a right number of digits, a valid
+checksum or an address, and never touches a pattern's span. The network reads overlapping windows around every digit and ``@``, without which
 no kind of personal data here exists; where windows overlap, each character takes the label of the
 window in which it lies further from the edge, and spans are read from those labels.
 
@@ -13,7 +14,9 @@ the corpus only patterns are used. Offsets count code points, ends exclusive.
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,8 +31,8 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
 DIGIT_OR_AT = re.compile(r"[0-9@]")
-LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+EMAIL = re.compile("[A-Za-z0-9._%+-]+" + DOMAIN.pattern)
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -49,7 +52,7 @@ def holds(kind: str, text: str) -> bool:
     """Whether a span's text can be of its kind, whatever separates its digits."""
     digits = re.sub("[^0-9]", "", text)
     if kind == "email":
-        return "@" in text[1:-1] and "." in text
+        return EMAIL.fullmatch(re.sub(r"[\s\[\]()]", "", text)) is not None
     if kind == "ip":
         parts = re.findall("[0-9]+", text)
         return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
@@ -84,6 +87,37 @@ def base_spans(text: str | None) -> list[Span]:
     return out
 
 
+def rewritten(kind: str, found: str, pick: random.Random) -> str:
+    """A span's text in a form that the patterns miss."""
+    if kind == "email":
+        at, dot = pick.choice([(" @ ", "."), ("@ ", "."), (" @", "."), ("@", "[.]"), ("@", " . "), (" @ ", " . ")])
+        name, domain = found.split("@")
+        return name + at + domain.replace(".", dot)
+    if kind == "ip":
+        return found.replace(".", pick.choice([" . ", ". ", " .", "[.]", "(.)"]))
+    digits, mark = re.sub("[^0-9]", "", found), pick.choice([".", "/", "  ", " - ", "_"])
+    if kind == "card":
+        return mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    groups = re.findall("[0-9]+", found)
+    if len(groups) < 3:
+        groups = [digits[:2], digits[2:5], digits[5:]]
+    return pick.choice(["", "", "00"]) + pick.choice([mark, " ", "-"]).join(groups)
+
+
+def varied(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its spans rewritten, and where they are then. Equal texts vary alike."""
+    pick = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    parts, moved, done, length = [], [], 0, 0
+    for kind, begin, end in sorted(spans, key=lambda s: s[1]):
+        if begin < done:
+            continue
+        parts += [text[done:begin], rewritten(kind, text[begin:end], pick)]
+        length += begin - done
+        moved.append((kind, length, length + len(parts[-1])))
+        length, done = length + len(parts[-1]), end
+    return "".join([*parts, text[done:]]), moved
+
+
 def window_starts(text: str) -> list[int]:
     """Starts of the windows that cover every digit and @ with half a window around it."""
     starts: list[int] = []
@@ -193,7 +227,7 @@ class Tagger:
         np.add.at(out["embed"], codes.T, d_x + d_back[::-1])
         return float(total.sum() - true) / len(codes), {k: v / len(codes) for k, v in out.items()}
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 160, rows: int = 64, rate: float = 0.02) -> float:
+    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 480, rows: int = 64, rate: float = 0.02) -> float:
         """Adam over random batches; returns the last loss."""
         random, loss = np.random.default_rng(5), 0.0
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -247,31 +281,34 @@ def training_windows(text: str, spans: list[Span]) -> list[tuple[str | None, int
     return out + [(None, s) for s in evenly(sorted(free))]
 
 
-def train(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger | None:
-    """A tagger fitted on about ``windows`` windows around spans of each usual form, which are its
-    labels, and as many without a span; None if no text has a span. All texts are searched, so rare
-    kinds are learnt too; the bound keeps what reaches the driver small."""
+def train(docs: DataFrame, windows: int = TRAINING_WINDOWS, steps: int = 480) -> Tagger | None:
+    """A tagger fitted on about ``windows`` different windows around spans of each kind, half of them in
+    rewritten texts, and as many without a span; None if no text has a span. All texts are searched, so
+    rare kinds are learnt too; the bound keeps what reaches the driver small. Windows are drawn by their
+    hash and sorted, so the same texts give the same tagger in any order."""
 
     @F.pandas_udf("array<struct<kind: string, codes: binary, labels: binary>>")
     def windows_of(texts: pd.Series) -> pd.Series:
         def of(text: str) -> list[dict]:
             spans = base_spans(text)
-            return [{"kind": kind, "codes": codes_of(text, s).tobytes(), "labels": labelled(text, s, spans).tobytes()}
-                    for kind, s in training_windows(text, spans)]
+            return [{"kind": kind, "codes": codes_of(form, s).tobytes(), "labels": labelled(form, s, places).tobytes()}
+                    for form, places in ([(text, spans), varied(text, spans)] if spans else [(text, spans)])
+                    for kind, s in training_windows(form, places)]
         return texts.map(of)
 
     marked = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    found = stored_small(marked.select(F.explode(windows_of("text")).alias("w")).select("w.*"), "labelled")
+    found = stored_small(marked.select(F.explode(windows_of("text")).alias("w")).select("w.*").distinct(), "labelled")
     counts = {r["kind"]: r["count"] for r in found.groupBy("kind").count().collect()}
     if not counts.keys() - {None}:
         return None
     share = F.lit(1.0)
     for kind, count in counts.items():
         share = F.when(F.col("kind").eqNullSafe(F.lit(kind)), windows / count).otherwise(share)
-    rows = found.where(F.rand(11) < share).select("codes", "labels").toArrow()
-    codes, labels = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint8).reshape(-1, WINDOW) for i in (0, 1))
+    drawn = F.pmod(F.xxhash64("codes", "labels"), F.lit(1 << 30)) / (1 << 30)
+    rows = sorted((r["codes"], r["labels"]) for r in found.where(drawn < share).collect())
+    codes, labels = (np.frombuffer(b"".join(column), np.uint8).reshape(-1, WINDOW) for column in zip(*rows, strict=True))
     tagger = Tagger()
-    tagger.fit(codes, labels.astype(np.int64))
+    tagger.fit(codes, labels.astype(np.int64), steps)
     return tagger
 
 

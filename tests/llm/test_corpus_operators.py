@@ -331,10 +331,51 @@ def test_tagger_learns_from_rare_personal_data(spark):
     # Made up: one address among many plain numbers.
     text = F.when(F.col("id") == 20000, "Write to bob@mail.example.com.").otherwise(F.format_string("Item %d costs 12.", "id"))
     table = spark.range(40000).select(text.alias("text"))
-    assert personal_data.train(table) is not None
+    assert personal_data.train(table, steps=2) is not None
     assert personal_data.train(table.where("text like 'Item%'")) is None
 
 
+def test_tagger_finds_forms_that_patterns_miss(spark):
+    # Made up: names, numbers and sentences; card numbers only pass the checksum.
+    pick = random.Random(6)
+
+    def digits(n: int) -> str:
+        return str(pick.randrange(10 ** (n - 1), 10**n))
+
+    def card() -> list[str]:
+        body = "4" + digits(14)
+        full = next(body + str(d) for d in range(10) if personal_data.luhn(body + str(d)))
+        return [full[i:i + 4] for i in range(0, 16, 4)]
+
+    def parts(kind: str) -> list[str]:
+        return {"email": lambda: [f"{pick.choice(['ann', 'bo.li', 'kim'])}{digits(2)}", f"{pick.choice(['mail', 'post'])}.example.com"],
+                "ip": lambda: [str(pick.randrange(256)) for _ in range(4)], "card": card,
+                "phone": lambda: [digits(2), digits(3), digits(3), digits(4)]}[kind]()
+
+    frames = ["Please use {} from now on.", "It was {} before, they say.", "Contact or address: {}", "We saw {} in the 12 files of 2026-03-01."]
+    usual = {"email": "@", "ip": ".", "card": " ", "phone": " "}
+    unusual = {"email": " @ ", "ip": " . ", "card": ".", "phone": "/"}
+    texts = [pick.choice(frames).format("+" * (kind == "phone") + usual[kind].join(parts(kind))) for kind in usual for _ in range(300)]
+    texts += [f"Order {digits(pick.randrange(1, 12))} of 2026-03-{digits(2)} came to {digits(3)}.{digits(2)} at 10:{digits(2)}." for _ in range(500)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    tagger = personal_data.train(table)
+    cases = [(kind, unusual[kind].join(parts(kind))) for kind in usual for _ in range(50)]
+    held_out = [pick.choice(frames).format(found) for _, found in cases]
+    want = [[(kind, t.index(found), t.index(found) + len(found))] for (kind, found), t in zip(cases, held_out, strict=True)]
+    none = [[] for _ in held_out]
+    assert [personal_data.base_spans(t) for t in held_out] == none
+    found = personal_data.added_spans(held_out, none, tagger)
+    assert sum(a == b for a, b in zip(found, want, strict=True)) >= 180
+    assert sum(a not in ([], b) for a, b in zip(found, want, strict=True)) <= 4
+    untrained = personal_data.added_spans(held_out, none, personal_data.Tagger())
+    assert sum(a == b for a, b in zip(untrained, want, strict=True)) < 20
+    plain = [t for t in texts if t.startswith("Order")]
+    assert sum(map(len, personal_data.added_spans(plain, [[] for _ in plain], tagger))) <= 5
+    # The order of rows makes no difference.
+    one, two = (personal_data.train(t, steps=3).p for t in (table, table.orderBy(F.rand(1)).repartition(5)))
+    assert all((one[name] == two[name]).all() for name in one)
+
+
 def test_pipeline_stages(spark, docs):
     root = tables_dir("sf0.001")
     named = docs.withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
