@@ -25,6 +25,7 @@ from loglake.operators.parse import TOKENS, with_tokens
 from loglake.plans import sql_fragments as _sql
 from loglake.plans.inputs import lines_of, messages_of
 from loglake.spec import LOG_FIELD_NAMES, MIN_REPORT_FIELDS, position_of
+from loglake.workspace import new_run_dir
 
 # A line counts as late when its file landed more than this long after its event time.
 LATE_LINE_SECONDS = 2 * 3600
@@ -73,9 +74,19 @@ def line_quality_by_file(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank line values landed at least twice, with copies, files and the first file."""
+    """Non-blank line values landed at least twice, with copies, files and the first file.
+
+    Most lines land once, so the 64-bit hashes that occur twice are found first and stored; only
+    lines with one of them are grouped by their whole value. The stored table's size is known when
+    the join is planned, so Spark sends a small one to all tasks and no other line is shuffled.
+    """
+    spark = lines.sparkSession
+    landed = lines.where(F.col("value") != F.lit("")).withColumn("line_hash", F.xxhash64("value"))
+    folder = new_run_dir(spark, "repeated-hashes")
+    landed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("line_hash") \
+        .hint("rebalance").write.parquet(folder)
     return (
-        lines.where(F.col("value") != F.lit(""))
+        landed.join(spark.read.schema("line_hash bigint").parquet(folder), "line_hash", "left_semi")
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("n_copies"),

@@ -41,3 +41,14 @@ def test_texts_end_after_the_last_field_read(spark):
     cut, whole = (unique_transaction_texts(lines, messages, last).first() for last in ("sp_id", None))
     assert cut["tokens"][2] == whole["tokens"][2] == "a!" and cut["n_seen"] == 3
     assert len(cut["text"]) < 30
+
+
+def test_lines_landed_once_are_not_shuffled(spark):
+    """Whole lines meet by value only after the join that leaves those landed twice."""
+    rows = [(f"line {i}", f"f{i % 7}") for i in range(500)] + [("line 3", "a"), ("", "a"), ("", "b"), (None, "a"), (None, "b")]
+    found = audits.repeated_lines(spark.createDataFrame(rows, "value string, file_path string"))
+    assert [tuple(r) for r in found.collect()] == [("line 3", 2, 2, "a")]
+    plan = audits.run_repeated_lines(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    below_join = plan[plan.index("BroadcastHashJoin"):]
+    assert "hashpartitioning" not in below_join
