@@ -16,8 +16,8 @@ byte, and one for the space that some tokenizers put before a text: no tokenizer
 that it does not lengthen first. Counts of the texts' tokens fill the windows better.
 
 Null texts and roles are empty. Rows are ordered by turn (nulls first), then role and text; repeated
-rows are repeated turns. Rows without a conv_id form one conversation. A conversation is a training
-document: its turns meet in one row.
+rows are repeated turns. Rows without a conv_id form one conversation. Only the turns of a window meet
+in one row; those of a conversation are put in order by one task, which holds one at a time.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     summed = written.select(
         "conv_id", "role", "head", "body", "written", "tokens", "chars",
         F.row_number().over(order).alias("place"),
-        F.sum("tokens").over(so_far).alias("tokens_to"), F.sum("chars").over(so_far).alias("chars_to"),
+        F.sum("tokens").over(so_far).alias("tokens_to"),
         F.when(F.first("role").over(so_far) == "system", F.first("tokens").over(so_far)).otherwise(0).alias("system"))
     room = F.greatest(F.lit(budget - history) - F.col("system"), F.lit(1))
     start = F.col("tokens_to") - F.col("tokens") - F.col("system")
@@ -71,36 +71,38 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     celled = summed.withColumn("start", start).withColumn(
         "cell", F.when(is_system, 0).otherwise(2 * last_cell - (first_cell < last_cell).cast("int")))
     by_place = Window.partitionBy("conv_id").orderBy("place")
-    recent = Window.partitionBy("conv_id").orderBy("start").rangeBetween(-history, 0)
-    opened = celled.select(
-        "*", (~F.col("cell").eqNullSafe(F.lag("cell").over(by_place))).alias("opens"),
-        F.greatest(F.min("place").over(recent), F.when(F.col("system") > 0, 2).otherwise(1)).alias("history_from"))
-    columns = ("place", "role", "head", "body", "written", "chars_to", "chars", "opens", "history_from", "system", "start", "tokens")
-    whole = opened.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("turns"))
-    openers = whole.select("conv_id", "turns", F.filter("turns", lambda t: t["opens"]).alias("openers"))
-    ends = F.concat(F.transform(F.slice("openers", 2, F.size("openers")), lambda t: t["place"]),
-                    F.array(F.size("turns") + 1))
-
-    def window(opener: F.Column, end: F.Column) -> F.Column:
-        first = opener["place"]
-        lead = F.when((opener["system"] > 0) & (first > 1), F.slice("turns", 1, 1)).otherwise(F.slice("turns", 1, 0))
-        recent_turns = F.slice("turns", F.least(opener["history_from"], first), F.greatest(first - opener["history_from"], F.lit(0)))
-        left = F.lit(budget) - opener["system"] - opener["tokens"]
-        past = F.filter(recent_turns, lambda t: t["start"] >= opener["start"] - left)
-        context, fresh = F.concat(lead, past), F.slice("turns", first, end - first)
-        before = F.aggregate(context, F.lit(0).cast("long"), lambda n, t: n + t["chars"])
-        offset = before - (opener["chars_to"] - opener["chars"])
-
-        def span(t: F.Column) -> F.Column:
-            at = offset + t["chars_to"] - t["chars"] + F.length(t["head"])
-            return F.struct(at.alias("start"), (at + F.length(t["body"])).alias("end"))
-
-        return F.struct(F.size(context).alias("repeated"),
-                        F.array_join(F.transform(F.concat(context, fresh), lambda t: t["written"]), "").alias("text"),
-                        F.transform(F.filter(fresh, lambda t: t["role"] == "assistant"), span).alias("loss"))
-
-    return openers.select("conv_id", F.posexplode(F.zip_with("openers", ends, window)).alias("window", "w")).select(
-        "conv_id", "window", "w.repeated", "w.text", "w.loss")
+    opened = celled.withColumn("opens", ~F.col("cell").eqNullSafe(F.lag("cell").over(by_place))) \
+        .withColumn("window", F.sum(F.col("opens").cast("int")).over(by_place) - 1)
+    # A turn is in its own window, and repeated in the later ones whose first turn leaves room for it. These
+    # begin within the history's budget behind it, so there are few. The leading system turn comes with them.
+    opener = F.struct("place", "window", "start", (F.lit(budget) - F.col("system") - F.col("tokens")).alias("left"))
+    later = F.collect_list(F.when(F.col("opens"), opener)).over(
+        Window.partitionBy("conv_id").orderBy("start").rangeBetween(0, history))
+    repeats = F.filter(later, lambda o: ~is_system & (o["place"] > F.col("place")) & (o["start"] - o["left"] <= F.col("start")))
+    lead = F.when(F.col("opens") & (F.col("system") > 0) & (F.col("place") > 1), F.first("written").over(by_place))
+    placed = opened.withColumn("lead", lead).withColumn("repeats", repeats).select(
+        "*", F.explode(F.concat(F.array("window"), F.col("repeats.window"))).alias("in_window"))
+    fresh = F.col("window") == F.col("in_window")
+    turn = F.struct("place", fresh.alias("fresh"), (fresh & (F.col("role") == "assistant")).alias("target"), "written",
+                    "chars", F.length("head").alias("head"), F.length("body").alias("body"), F.when(fresh, F.col("lead")).alias("lead"))
+    # Without the repartition Spark would keep the turns where they were put in order, by conversation.
+    by_window = placed.select("conv_id", F.col("in_window").cast("int").alias("window"), turn.alias("turn")) \
+        .repartition("conv_id", "window")
+    windows = by_window.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("turn")).alias("turns")) \
+        .withColumn("lead", F.filter("turns.lead", lambda text: text.isNotNull()))
+
+    def with_span(so_far: F.Column, t: F.Column) -> F.Column:
+        at = so_far["chars"] + t["head"]
+        span = F.struct(at.cast("int").alias("start"), (at + t["body"]).cast("int").alias("end"))
+        return F.struct((so_far["chars"] + t["chars"]).alias("chars"),
+                        F.when(t["target"], F.concat(so_far["loss"], F.array(span))).otherwise(so_far["loss"]).alias("loss"))
+
+    nothing = F.struct(F.length(F.array_join("lead", "")).alias("chars"),
+                       F.array().cast("array<struct<start: int, end: int>>").alias("loss"))
+    return windows.select(
+        "conv_id", "window", (F.size("lead") + F.size(F.filter("turns", lambda t: ~t["fresh"]))).alias("repeated"),
+        F.array_join(F.concat("lead", "turns.written"), "").alias("text"),
+        F.aggregate("turns", nothing, with_span)["loss"].alias("loss"))
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

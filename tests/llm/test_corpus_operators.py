@@ -88,6 +88,12 @@ def test_token_files_round_trip(spark, docs, nothing):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_open_hadoop_addresses():
+    for scheme in ("s3", "s3a", "s3n"):
+        files, path = token_files.opened(f"{scheme}://bucket/folder?region=eu-west-1")
+        assert files.type_name == "s3" and path == "bucket/folder"
+
+
 def test_shared_lines_against_brute_force(docs, nothing):
     holders = defaultdict(set)
     for doc_id, text in TEXTS:
@@ -233,6 +239,18 @@ def test_chat_windows_hold_their_budget_in_tokens(spark):
     assert max(len(text.encode()) for text in bounded) <= 512 and len(filled) < len(bounded)
 
 
+def test_windows_of_one_conversation_form_in_several_tasks(spark):
+    # Made-up chat turns.
+    turns = spark.range(4000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"),
+                                     F.repeat(F.lit("word "), 30).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = chat.format_windows(turns).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 0.25 * sum(r["count"] for r in tasks)
+
+
 def test_benchmark_passages_with_edits(spark, docs, nothing):
     items = spark.createDataFrame([
         (1, "The quick brown fox jumps over the lazy dog while seven wizards quietly juggle boxes of jam."),
