@@ -14,6 +14,7 @@ replaces its files by equal ones.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -39,11 +40,16 @@ def checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def opened(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI and the path in it. Hadoop's names for S3 stand for the usual one."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class TokenFileWriter:
     """Writes one file; ``add`` takes a document, ``close`` ends the file and names it."""
 
     def __init__(self, folder: str, name: str):
-        self.files, base = fs.FileSystem.from_uri(folder)
+        self.files, base = opened(folder)
         self.path = f"{base}/{name}"
         self.partial = f"{base}/.{name}.{uuid.uuid4().hex}"
         self.files.create_dir(base, recursive=True)
@@ -78,7 +84,7 @@ class TokenFile:
     """Reads documents of one file, each from its own frame."""
 
     def __init__(self, path: str):
-        files, inner = fs.FileSystem.from_uri(path)
+        files, inner = opened(path)
         self.file = files.open_input_file(inner)
         size = self.file.size()
         footer = self._at(size - 9, 9)
