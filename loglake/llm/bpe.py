@@ -37,10 +37,10 @@ SLICE_ROWS, WORDS = 512, 200_000
 class Bpe:
     """A word tokenizer of the tokenizers library: encodes texts, words' blocks and joins."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, words: int = WORDS):
         self.definition, self.tokenizer = definition, tokenizer_of(definition)
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.words = Memory(lambda piece: as_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids), WORDS)
+        self.words = Memory(lambda piece: as_bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids), words)
         specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
@@ -126,16 +126,17 @@ class Bpe:
 
 
 @lru_cache(maxsize=1)
-def bpe_of(definition: str) -> Bpe:
-    return Bpe(definition)
+def bpe_of(definition: str, words: int) -> Bpe:
+    return Bpe(definition, words)
 
 
-def encode_and_decode(docs: DataFrame, definition: str, unsplit: int = UNSPLIT_CHARS) -> DataFrame:
+def encode_and_decode(docs: DataFrame, definition: str, unsplit: int = UNSPLIT_CHARS, words: int = WORDS) -> DataFrame:
     """``doc`` (each row of ``docs`` as a struct, so any column names are fine), the ``ids`` of its
-    ``text`` as bytes, and the text ``decoded`` from them."""
+    ``text`` as bytes, and the text ``decoded`` from them. A task remembers the ids of up to ``words``
+    words: more save time and take memory, about 200 bytes each."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = bpe_of(definition)
+        bpe = bpe_of(definition, words)
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
                 part = batch.column(0).slice(start, SLICE_ROWS)
@@ -145,17 +146,17 @@ def encode_and_decode(docs: DataFrame, definition: str, unsplit: int = UNSPLIT_C
 
     @F.pandas_udf("array<struct<kind: int, text: string>>")
     def cut(texts: pd.Series) -> pd.Series:
-        bpe = bpe_of(definition)
+        bpe = bpe_of(definition, words)
         return texts.map(lambda text: [{"kind": k, "text": t} for k, t in bpe.parts(text, unsplit)])
 
     @F.pandas_udf("binary")
     def encoded(kinds: pd.Series, texts: pd.Series) -> pd.Series:
-        bpe = bpe_of(definition)
+        bpe = bpe_of(definition, words)
         return pd.Series([bpe.encode_part(k, t) for k, t in zip(kinds, texts, strict=True)], dtype=object)
 
     @F.pandas_udf("ids binary, decoded string")
     def joined(parts: pd.Series) -> pd.DataFrame:
-        bpe = bpe_of(definition)
+        bpe = bpe_of(definition, words)
         ids = [bpe.concatenate([(p["kind"], p["ids"]) for p in row]) for row in parts]
         return pd.DataFrame({"ids": ids, "decoded": map(bpe.decode, ids)})
 
@@ -176,7 +177,7 @@ def encode_and_decode(docs: DataFrame, definition: str, unsplit: int = UNSPLIT_C
 def run_bpe(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them."""
     definition = read_local(tokenizer_path or default_tokenizer("word_bpe_49k.json"))
-    done = encode_and_decode(table_of(spark, root, "documents").select("doc_id", "text"), definition)
+    done = encode_and_decode(table_of(spark, root, "documents").select("doc_id", "text"), definition, words=500_000)
     return done.select("doc.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
