@@ -99,7 +99,8 @@ def similar_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) ->
                     F.col("print").alias("b"))
         homes, copies = (home, copy) if homes is None else (homes.unionByName(home), copies.unionByName(copy))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return homes.join(copies, ["block", "anchor"]).where((F.col("a") < F.col("b")) & close) \
+    # Spark's size estimate leaves out that each fingerprint has many copies, so it would broadcast them.
+    return homes.join(copies.hint("merge"), ["block", "anchor"]).where((F.col("a") < F.col("b")) & close) \
         .select("a", "b").distinct()
 
 

@@ -158,6 +158,11 @@ def test_anchors_miss_no_similar_fingerprint(spark, distance):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_copies_of_fingerprints_are_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("print"))
+    assert "Broadcast" not in simhash.similar_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(300), 300)
     links = [*zip(order[:200], order[1:200], strict=False), (order[250], order[251]), (5, 5)]
