@@ -5,10 +5,14 @@ subscriber's events are kept as state and the cases are read off them in order o
 may arrive in any order: it can extend, split or join cases, and those that are gone are taken back.
 With a watermark, a case is closed by a timer once no record can change it any more, and its events
 leave the state.
+
+Subscribers are dealt by hash to groups that share a state, because most have few events and a call
+for each of them would take far longer than its events do.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -23,7 +27,9 @@ QUIET_HOURS, ALERT_FAILURES = 24, 3
 HOUR_US = 3_600_000_000
 FIELDS = ("opened", "last_failed", "n_failed", "alerted", "solved")
 CHANGES = "msisdn STRING, opened BIGINT, last_failed BIGINT, n_failed BIGINT, alerted BIGINT, solved BIGINT, status STRING"
-EVENTS = "at ARRAY<BIGINT>, ok ARRAY<BOOLEAN>, id ARRAY<STRING>, told ARRAY<BIGINT>"
+EVENTS = "msisdn ARRAY<STRING>, at ARRAY<BIGINT>, ok ARRAY<BOOLEAN>, id ARRAY<STRING>, told_msisdn ARRAY<STRING>, told ARRAY<BIGINT>"
+#: Groups of subscribers; a stream keeps the number that its checkpoint began with.
+GROUPS = 8192
 OPEN, CLOSED, GONE = "open", "closed", "gone"
 
 Event = tuple[int, bool, str]
@@ -53,30 +59,47 @@ def cases_of(events: Sequence[Event], quiet_us: int, alert_failures: int) -> lis
 
 
 def failure_cases(records: DataFrame, watermark: str | None = None, quiet_hours: int = QUIET_HOURS,
-                  alert_failures: int = ALERT_FAILURES) -> DataFrame:
+                  alert_failures: int = ALERT_FAILURES, groups: int = GROUPS) -> DataFrame:
     """Changes of the cases of a stream of topic records, for update mode: the newest row of each
     subscriber and ``opened`` (its first failure) is how that case stands, with ``status`` open, closed or gone."""
     quiet_us = quiet_hours * HOUR_US
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        at, ok, ids, told = state.get if state.exists else ([], [], [], [])
-        events = list(zip(at, ok, ids, strict=True))
+        events: dict[str, list[Event]] = defaultdict(list)
+        told: dict[str, list[int]] = defaultdict(list)
+        if state.exists:
+            *held, told_msisdn, opened = state.get
+            for msisdn, *event in zip(*held, strict=True):
+                events[msisdn].append(tuple(event))
+            for msisdn, first in zip(told_msisdn, opened, strict=True):
+                told[msisdn].append(first)
+        heard = set()
         for batch in batches:
-            events += zip(batch["at"].tolist(), batch["ok"].tolist(), batch["id"].tolist(), strict=True)
-        events.sort()
-        cases = cases_of(events, quiet_us, alert_failures)
+            for msisdn, *event in zip(*(batch[name].tolist() for name in ("msisdn", "at", "ok", "id")), strict=True):
+                events[msisdn].append(tuple(event))
+                heard.add(msisdn)
         settled = state.getCurrentWatermarkMs() * 1000 if watermark else float("-inf")
-        done = [case for case in cases if (case[4] or case[1] + quiet_us) < settled]
-        rest = cases[len(done):]
-        rows = [(key[0], *case, CLOSED if case in done else OPEN) for case in cases]
-        rows += [(key[0], opened, None, None, None, None, GONE) for opened in set(told) - {case[0] for case in cases}]
-        # Records before the watermark come no more, so only open cases still need events from then.
-        events = [event for event in events if event[0] >= min([settled, *(case[0] for case in rest)])]
-        if events:
-            state.update(([e[0] for e in events], [e[1] for e in events], [e[2] for e in events], [case[0] for case in rest]))
+        rows, timers = [], []
+        for msisdn in list(events) if watermark else heard:
+            own = sorted(events[msisdn])
+            cases = cases_of(own, quiet_us, alert_failures)
+            done = [case for case in cases if (case[4] or case[1] + quiet_us) < settled]
+            rest = cases[len(done):]
+            if done or msisdn in heard:
+                rows += [(msisdn, *case, CLOSED if case in done else OPEN) for case in cases]
+                gone = set(told[msisdn]) - {case[0] for case in cases}
+                rows += [(msisdn, opened, None, None, None, None, GONE) for opened in gone]
+            # Records before the watermark come no more, so only open cases still need events from then.
+            events[msisdn] = own = [event for event in own if event[0] >= min([settled, *(case[0] for case in rest)])]
+            told[msisdn] = [case[0] for case in rest]
+            if own:
+                timers.append((rest[0][1] if rest else own[-1][0]) + quiet_us)
+        kept = [(msisdn, *event) for msisdn, own in events.items() for event in own]
+        if kept:
+            open_cases = [(msisdn, first) for msisdn, own in told.items() for first in own]
+            state.update(tuple([row[i] for row in rows_of] for rows_of, n in ((kept, 4), (open_cases, 2)) for i in range(n)))
             if watermark:
-                last = rest[0][1] if rest else events[-1][0]
-                state.setTimeoutTimestamp(max(last + quiet_us, settled) // 1000 + 1)
+                state.setTimeoutTimestamp(max(min(timers), settled) // 1000 + 1)
         elif state.exists:
             state.remove()
         yield pd.DataFrame(rows, columns=["msisdn", *FIELDS, "status"]).astype({name: "Int64" for name in FIELDS})
@@ -87,7 +110,8 @@ def failure_cases(records: DataFrame, watermark: str | None = None, quiet_hours:
                           (field_of("text", position_of("response_code")) == "S1000").alias("ok"),
                           field_of("text", position_of("id")).alias("id")).where("msisdn <> ''")
     timer = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
-    return events.groupBy("msisdn").applyInPandasWithState(follow, CHANGES, EVENTS, "update", timer)
+    grouped = events.withColumn("subscribers", F.pmod(F.xxhash64("msisdn"), F.lit(groups))).groupBy("subscribers")
+    return grouped.applyInPandasWithState(follow, CHANGES, EVENTS, "update", timer)
 
 
 def current_cases(changes: DataFrame) -> DataFrame:

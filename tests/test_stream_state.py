@@ -91,3 +91,21 @@ def test_cases_alert_and_close_across_restarts(spark, scratch):
     # A success that came before its failure did still solves the case.
     assert take((70, "6", "S1000"))[2:] == []
     assert take((69, "7", "E1"))[2:] == [(69, 69, 1, None, 70, "open")]
+
+
+def test_subscribers_that_share_a_state_keep_their_own_cases(spark, scratch):
+    archive, log, query = f"{scratch}/topic", f"{scratch}/log", None
+    for hour, code in enumerate(("E1", "E1", "S1000")):
+        # Each hour, subscriber n has an event if n is divisible by that hour plus one.
+        rows = [(None, line(id=str(hour), msisdn=str(n), response_code=code).encode(), "t", 0, n, NOON + dt.timedelta(hours=hour), 0)
+                for n in range(0, 60, hour + 1)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(archive)
+        query = start_with_state_partitions(spark, lambda: start_changelog(
+            failure_cases(stream_message_archive(spark, archive), groups=4), log, f"{scratch}/checkpoint",
+            trigger={"availableNow": True}), 1)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    found = current_cases(read_latest_values(spark, log, ["msisdn", "opened"], CHANGES)).collect()
+    got = {r["msisdn"]: (r["n_failed"], r["solved_at"]) for r in found}
+    assert len(found) == 60
+    assert got == {str(n): (2 - n % 2, None if n % 3 else NOON + dt.timedelta(hours=2)) for n in range(60)}
