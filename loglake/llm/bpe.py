@@ -126,7 +126,7 @@ class Bpe:
 
 
 @lru_cache(maxsize=1)
-def bpe_of(definition: str, words: int) -> Bpe:
+def bpe_of(definition: str, words: int = WORDS) -> Bpe:
     return Bpe(definition, words)
 
 

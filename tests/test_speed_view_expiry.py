@@ -20,7 +20,8 @@ def test_records_that_arrive_during_an_expiry_stay(spark, scratch, monkeypatch):
     first, second, third = (f"{n:015d}" for n in (1, 2, 3))
 
     def send(*records: tuple) -> None:
-        spark.createDataFrame(list(records), MESSAGE_SCHEMA).write.mode("append").parquet(archive)
+        # One file, so that the stream takes them in one micro-batch.
+        spark.createDataFrame(list(records), MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(archive)
 
     def start():
         return expiry.start_expirable_view(stream_message_archive(spark, archive), view, f"{scratch}/checkpoint", keep_seconds=0)
