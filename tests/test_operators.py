@@ -317,3 +317,22 @@ def test_topic_publishing_explains_a_missing_connector(spark, scratch):
         assert "Kafka connector" in str(exc)
     else:
         q.stop()
+
+
+def test_files_of_a_micro_batch_are_looked_up_by_few_tasks(spark, scratch):
+    import os
+
+    from loglake.sources.files import LISTING_TASKS, stream_landed_lines
+    from loglake.streaming.speed import start_spool_view
+
+    os.makedirs(f"{scratch}/spool")
+    for n in range(LISTING_TASKS + 50):
+        with open(f"{scratch}/spool/{n}.log", "w") as f:
+            f.write("a|b\n")
+    query = start_spool_view(stream_landed_lines(spark, f"{scratch}/spool"), f"{scratch}/view", f"{scratch}/checkpoint",
+                             {"availableNow": True})
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) == LISTING_TASKS
+    assert spark.read.parquet(f"{scratch}/view").count() == LISTING_TASKS + 50
